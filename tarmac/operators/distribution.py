@@ -15,7 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
+from tarmac.functions import special
 from tarmac.functions.special import normal_quantile, powerlaw_alpha, powerlaw_cdf
 from tarmac.operators.rankings import rank_all
 
@@ -62,12 +64,12 @@ def rank_size_fits(ranked: DataFrame) -> DataFrame:
                  F.max("n").cast("bigint").alias("airports")))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _alpha_udf(xmin: pd.Series, n: pd.Series, sum_log: pd.Series) -> pd.Series:
     return pd.Series(powerlaw_alpha(xmin.to_numpy(), n.to_numpy(), sum_log.to_numpy()))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _cdf_udf(alpha: pd.Series, xmin: pd.Series, x: pd.Series) -> pd.Series:
     return pd.Series(powerlaw_cdf(alpha.to_numpy(), xmin.to_numpy(), x.to_numpy()))
 
@@ -113,6 +115,7 @@ def powerlaw_fit(traffic: DataFrame, value: str = "traffic", min_tail: int = 10)
                        F.col("tail_n").cast("bigint").alias("tail_airports"))
 
 
-# Ship this module's code with the pandas functions that use it, so executors
-# need no separate installation of the package.
+# Ship this module's code and the numeric helpers with the pandas functions
+# that use them, so executors need no separate installation of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(special)

@@ -19,7 +19,9 @@ from tarmac.sources import exchange
 from tarmac.sources.codes import airport_names
 from tarmac.sources.tables import flights as read_flights, read_table
 
-BUSIEST_FIRST = [F.col("flights").desc(), F.col("airport_id").asc()]
+def busiest_first() -> list:
+    """Most flights first, ties by lower airport id."""
+    return [F.col("flights").desc(), F.col("airport_id").asc()]
 
 
 def completed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def scheduled_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def airports_by_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every origin airport ranked by completed departures (one row per airport)."""
     counts = airport_flights(read_flights(spark, data_dir), "origin")
-    ranked = rank_all(counts, BUSIEST_FIRST)
+    ranked = rank_all(counts, busiest_first())
     return ranked.select(F.col("rank").cast("int").alias("rank"), "airport_id", "flights")
 
 
@@ -102,7 +104,7 @@ def airport_counts_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
 def named_top_airports(spark: SparkSession, data_dir: str, counts: DataFrame,
                        n: int = 10) -> DataFrame:
     """Top ``n`` airports of ``counts`` with names from the airport code file."""
-    best = top_n(counts, BUSIEST_FIRST, n)
+    best = top_n(counts, busiest_first(), n)
     names = airport_names(read_table(spark, data_dir, "airport_codes"))
     # At most n rows: broadcasting the ranking is bounded.
     named = with_name(F.broadcast(best), names, "airport_id", "airport_name", unknown_airport)

@@ -22,7 +22,9 @@ from tarmac.sources.master import carrier_decode
 from tarmac.sources.tables import flights as read_flights, read_table
 
 SCORED = ["num_flights", "delay_sum", "delay_sq_sum", "max_delay", "mean_delay", "score"]
-BEST_FIRST = [F.col("score").asc(), F.col("airline_id").asc()]
+def best_first() -> list:
+    """Best score first, ties by lower airline id."""
+    return [F.col("score").asc(), F.col("airline_id").asc()]
 
 
 def carrier_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def carrier_delay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_carriers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` airlines with the lowest arrival delay score; ties by lower id."""
     scored = scored_delay_stats(read_flights(spark, data_dir), ["airline_id"])
-    return top_n(scored, BEST_FIRST, n).select("rank", "airline_id", *SCORED)
+    return top_n(scored, best_first(), n).select("rank", "airline_id", *SCORED)
 
 
 def top_carriers_among_largest(spark: SparkSession, data_dir: str, n: int = 10,
@@ -48,7 +50,7 @@ def top_carriers_among_largest(spark: SparkSession, data_dir: str, n: int = 10,
     scored = scored_delay_stats(read_flights(spark, data_dir), ["airline_id"])
     biggest = top_n(scored, [F.col("num_flights").desc(), F.col("airline_id").asc()], largest,
                     rank="size_rank")
-    return top_n(biggest.drop("size_rank"), BEST_FIRST, n).select("rank", "airline_id", *SCORED)
+    return top_n(biggest.drop("size_rank"), best_first(), n).select("rank", "airline_id", *SCORED)
 
 
 def carrier_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,7 @@ def weekday_arrival_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _named_ranking(spark: SparkSession, data_dir: str, scored: DataFrame, n: int) -> DataFrame:
-    best = top_n(scored, BEST_FIRST, n)
+    best = top_n(scored, best_first(), n)
     names = airline_names(read_table(spark, data_dir, "airline_codes"))
     # The ranking holds at most n rows, so broadcasting it is bounded.
     return with_name(F.broadcast(best), names, "airline_id", "airline_name", unknown_airline)

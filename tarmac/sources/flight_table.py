@@ -64,7 +64,8 @@ def file_numbers(spark: SparkSession, lines: DataFrame, table: str, tag: str) ->
 def with_flight_ids(parsed: DataFrame, numbers: DataFrame) -> DataFrame:
     """Add ``flight_id`` from the file number and the line number."""
     ids = (F.col("file_no") * F.lit(1 << 32) + F.col("line_no")).alias("flight_id")
-    return parsed.join(numbers, on="file_name", how="inner").select(ids, *parsed.columns)
+    # One row per extract file (a dozen a year): small enough to broadcast at any scale.
+    return parsed.join(F.broadcast(numbers), on="file_name", how="inner").select(ids, *parsed.columns)
 
 
 def append_lines(spark: SparkSession, lines: DataFrame, table: str, tag: str | None = None,
@@ -79,8 +80,9 @@ def append_lines(spark: SparkSession, lines: DataFrame, table: str, tag: str | N
     flights = with_flight_ids(parse_extract_lines(lines), numbers).select(*LOADED_COLUMNS)
     quarantined = quarantine_lines(lines)
     target = f"tag={tag}"
-    (flights.repartition("year", "month")
-     .write.mode(mode).partitionBy("year", "month").parquet(f"{table}/flights/{target}"))
+    # No shuffle: each task writes its rows into the month folders it holds
+    # (extract files are monthly, so mostly one), sorted locally by the writer.
+    flights.write.mode(mode).partitionBy("year", "month").parquet(f"{table}/flights/{target}")
     quarantined.write.mode(mode).parquet(f"{table}/quarantine/{target}")
 
 

@@ -10,9 +10,10 @@ def write_flight_table(flights: DataFrame, path: str, mode: str = "errorifexists
     """Write flights partitioned by ``year`` and ``month``.
 
     Queries filtering on the calendar then read only the matching folders.
+    There is no shuffle by month, which would send a whole month to one task:
+    each task writes the months it holds and the writer sorts them locally.
     """
-    (flights.repartition("year", "month")
-     .write.mode(mode).partitionBy("year", "month").parquet(path))
+    flights.write.mode(mode).partitionBy("year", "month").parquet(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

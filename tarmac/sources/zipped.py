@@ -8,14 +8,12 @@ Spark's own ``from_csv``. A missing member gives no rows.
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
-
 import io
+import sys
 import zipfile
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -27,22 +25,28 @@ MEMBER_LINE_SCHEMA = StructType([
 ])
 
 
+def member_text_lines(text: str) -> list[str]:
+    """Lines of a member: split on newlines only, one trailing carriage return dropped."""
+    lines = text.split("\n")
+    if lines and lines[-1] == "":
+        lines.pop()
+    return [line[:-1] if line.endswith("\r") else line for line in lines]
+
+
 def _member_lines(member: str, encoding: str):
     def unpack(batches):
         for batch in batches:
-            archives, numbers, texts = [], [], []
             for path, content in zip(batch["path"], batch["content"]):
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
                     names = {info.filename.rsplit("/", 1)[-1]: info.filename
-                             for info in archive.infolist()}
+                             for info in archive.infolist() if not info.is_dir()}
                     if member not in names:
                         continue
                     text = archive.read(names[member]).decode(encoding)
-                for number, line in enumerate(text.splitlines(), start=1):
-                    archives.append(path)
-                    numbers.append(number)
-                    texts.append(line)
-            yield pd.DataFrame({"archive": archives, "line_no": numbers, "line": texts})
+                lines = member_text_lines(text)
+                # One frame per archive keeps memory bounded by the largest member.
+                yield pd.DataFrame({"archive": [path] * len(lines),
+                                    "line_no": range(1, len(lines) + 1), "line": lines})
     return unpack
 
 
@@ -50,18 +54,22 @@ def read_zipped_lines(spark: SparkSession, path: str, member: str,
                       encoding: str = "utf-8") -> DataFrame:
     """``archive, line_no, line`` of member ``member`` in every zip under ``path``."""
     archives = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
+                .option("recursiveFileLookup", "true")
                 .load(path).select("path", "content"))
     return archives.mapInPandas(_member_lines(member, encoding), MEMBER_LINE_SCHEMA)
 
 
 def read_zipped_csv(spark: SparkSession, path: str, member: str, schema: str,
-                    header: bool = True) -> DataFrame:
-    """Typed rows of CSV member ``member`` in every zip under ``path``."""
+                    header: bool = True, options: dict | None = None) -> DataFrame:
+    """Typed rows of CSV member ``member`` in every zip under ``path``.
+
+    ``options`` are CSV options of ``from_csv`` (for example ``escape``).
+    """
     lines = read_zipped_lines(spark, path, member)
     if header:
         lines = lines.where(F.col("line_no") > 1)
     parsed = lines.select("archive", "line_no",
-                          F.from_csv(F.col("line"), schema).alias("row"))
+                          F.from_csv(F.col("line"), schema, options or {}).alias("row"))
     return parsed.select("archive", "line_no", "row.*")
 
 

@@ -71,7 +71,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``kind`` is ``blank``, ``header``, ``data`` or a quarantine reason.
     """
     text = strip_carriage_return(F.col("line"))
-    staged = lines.withColumn("text", text).withColumn("fields", split_fields(F.col("text")))
+    # The split is evaluated once per line by a one-row generator: a filter on
+    # ``kind`` cannot be pushed below it, so the optimizer does not inline the
+    # split into every reference of ``fields`` in the filter.
+    split_once = F.inline(F.array(F.struct(text.alias("text"),
+                                           split_fields(text).alias("fields"))))
+    staged = lines.select(*lines.columns, split_once)
     first = F.get(F.col("fields"), 0)
     bad_integer = F.exists(
         F.array(*[F.lit(i) for i in INTEGER_POSITIONS]),

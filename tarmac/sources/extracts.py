@@ -34,6 +34,17 @@ SEGMENT_PATTERN = r'"(?:[^"\\]++|\\[\s\S])*+(?:"|\\?\z)|[^"]++'
 # the closing quote, or a dangling backslash at the end.
 UNESCAPE_PATTERN = r'\\([\s\S])|"\z|\\\z'
 
+# A plain data line: an all-digit first field, integers of at most nine digits
+# where integers belong, and every other field either unquoted or quoted
+# without commas, quotes or backslashes inside, for at least 20 fields. Such a
+# line is data under the full rules, and removing its quotes then splitting on
+# commas gives its fields, so the quote-aware parser is needed only for the
+# other lines.
+_ANY = r'(?:[^,"]*+|"[^"\\,]*+")'
+_INT = r"[+-]?[0-9]{1,9}"
+PLAIN_DATA_PATTERN = (r"\A[0-9]{1,9}" + f",{_INT}" * 3 + f",{_ANY},{_INT}" + f",{_ANY}" * 2
+                      + f",{_INT}" * 6 + f",{_ANY}" * 6 + r"(?:,|\z)")
+
 # 0-based positions of the fields that must hold integers.
 INTEGER_POSITIONS = [0, 1, 2, 3, 5, 8, 9, 10, 11, 12, 13]
 MIN_FIELDS = 20
@@ -65,6 +76,21 @@ def split_fields(line: Column) -> Column:
     return F.transform(raw, _clean_field)
 
 
+def is_plain_data(line: Column) -> Column:
+    """True for a line matching :data:`PLAIN_DATA_PATTERN`."""
+    return line.rlike(PLAIN_DATA_PATTERN)
+
+
+def split_plain(line: Column) -> Column:
+    """The fields of a plain data line: quotes removed, split on every comma."""
+    return F.split(F.replace(line, F.lit('"'), F.lit("")), ",", -1)
+
+
+def line_fields(line: Column) -> Column:
+    """The fields of any line: the plain split where it applies, else the full parse."""
+    return F.when(is_plain_data(line), split_plain(line)).otherwise(split_fields(line))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``text`` (line without its carriage return), ``fields`` and ``kind``.
 
@@ -75,7 +101,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     # ``kind`` cannot be pushed below it, so the optimizer does not inline the
     # split into every reference of ``fields`` in the filter.
     split_once = F.inline(F.array(F.struct(text.alias("text"),
-                                           split_fields(text).alias("fields"))))
+                                           line_fields(text).alias("fields"))))
     staged = lines.select(*lines.columns, split_once)
     first = F.get(F.col("fields"), 0)
     bad_integer = F.exists(

@@ -56,6 +56,11 @@ ODD_LINES = [
     ("f.csv", 14, FIELDS_ROW.replace("-10.00", "")),
     ("f.csv", 15, FIELDS_ROW),
     ("f.csv", 16, "N/A,2008"),
+    ("f.csv", 17, FIELDS_ROW.replace("11231", "1123100000")),
+    ("f.csv", 18, FIELDS_ROW.replace('"N152GT"', '"N1,52"')),
+    ("f.csv", 19, FIELDS_ROW.replace("20530", '"20530"')),
+    ("f.csv", 20, FIELDS_ROW.rstrip(",")),
+    ("f.csv", 21, FIELDS_ROW + 'extra,"x,y",z'),
 ]
 
 
@@ -64,14 +69,16 @@ def test_odd_lines(spark):
     want_flights, want_quarantine = _expected(ODD_LINES)
     got = {(r.line_no): r for r in parse_extract_lines(df).collect()}
     assert_same_rows([tuple(r) for r in got.values()], want_flights)
-    assert sorted(got) == [2, 3, 9, 10, 11, 12, 14, 15]
+    assert sorted(got) == [2, 3, 9, 10, 11, 12, 14, 15, 18, 19, 20, 21]
+    assert got[18].tail_number == "N1,52"
     assert got[9].tail_number == 'N1"52'
     assert got[10].flight_date is None and got[10].month == 3
     assert got[11].arr_delay == -5 and got[11].crs_arr_time is None
     assert got[12].cancelled is True and got[12].diverted is True
     assert got[14].dep_delay is None
     reasons = {r.line_no: r.reason for r in quarantine_lines(df).collect()}
-    assert reasons == {7: "short_row", 8: "bad_integer", 13: "not_data", 16: "not_data"}
+    assert reasons == {7: "short_row", 8: "bad_integer", 13: "not_data", 16: "not_data",
+                       17: "bad_integer"}
 
 
 def test_load_resumes_without_duplicates(spark, scratch_dir):
@@ -154,3 +161,29 @@ def test_route_carrier_arrival_report(spark, odd_dir):
          for r in got],
         [(int(w.origin_airport_id), int(w.dest_airport_id), int(w["rank"]), int(w.airline_id),
           int(w.n), float(w.score)) for _, w in want.iterrows()], rel=1e-9, abs_tol=1e-7)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_plain_split_agrees_with_full_parse(spark, request, which):
+    from pyspark.sql import functions as F
+    from tarmac.sources.extracts import is_plain_data, split_fields, split_plain, strip_carriage_return
+
+    data_dir = request.getfixturevalue(which)
+    lines = spark.read.parquet(f"{data_dir}/flight_csv_lines.parquet")
+    text = strip_carriage_return(F.col("line"))
+    plain = lines.where(is_plain_data(text)).select(
+        F.slice(split_plain(text), 1, 20).alias("fast"),
+        F.slice(split_fields(text), 1, 20).alias("full"))
+    assert plain.count() > 0
+    assert plain.where(F.col("fast") != F.col("full")).count() == 0
+    # Every plain line is a data line under the full rules.
+    kinds = {r.kind for r in classify_plain(spark, lines)}
+    assert kinds <= {"data"}
+
+
+def classify_plain(spark, lines):
+    from pyspark.sql import functions as F
+    from tarmac.sources.extracts import classify_lines, is_plain_data, strip_carriage_return
+
+    return classify_lines(lines).where(is_plain_data(strip_carriage_return(F.col("line")))) \
+        .select("kind").distinct().collect()

@@ -22,13 +22,15 @@ def delay_values(flights: DataFrame, delay: str = "arr_delay") -> DataFrame:
 
 
 def exact_percentile(values: DataFrame, keys: list[str], value: str, q: float,
-                     late_threshold: int | None = None) -> DataFrame:
+                     late_threshold: int | None = None, with_summary: bool = False) -> DataFrame:
     """Linear-interpolation quantile ``q`` of ``value`` per ``keys``.
 
     Sorted values ``x1..xn``, ``h = q (n - 1)``:
     ``x[floor h + 1] + (h - floor h) (x[floor h + 2] - x[floor h + 1])``.
     Returns ``keys, num_flights, p`` and, with ``late_threshold``,
-    ``late_share`` (share of values at or above it).
+    ``late_share`` (share of values at or above it). With ``with_summary``
+    the delay summary (``delay_sum, delay_sq_sum, max_delay``) comes from the
+    same histogram, so one scan yields every measure.
     """
     hist = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     by_group = Window.partitionBy(*keys)
@@ -47,9 +49,15 @@ def exact_percentile(values: DataFrame, keys: list[str], value: str, q: float,
     if late_threshold is not None:
         aggs.append(F.sum(F.when(F.col(value) >= late_threshold, F.col("_c")).otherwise(0))
                     .alias("_late"))
+    summary = ["delay_sum", "delay_sq_sum", "max_delay"]
+    if with_summary:
+        d = F.col(value).cast("bigint")
+        aggs += [F.sum(d * F.col("_c")).alias("delay_sum"),
+                 F.sum(d * d * F.col("_c")).alias("delay_sq_sum"),
+                 F.max(d).alias("max_delay")]
     out = staged.groupBy(*keys).agg(*aggs)
     p = F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))
-    cols = [*keys, "num_flights", p.cast("double").alias("p")]
+    cols = [*keys, "num_flights", *(summary if with_summary else []), p.cast("double").alias("p")]
     if late_threshold is not None:
         cols.append((F.col("_late") / F.col("num_flights")).alias("late_share"))
     return out.select(*cols)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.text import carrier_report_line
 from tarmac.operators.maintenance import find_by_keys
+from tarmac.operators.measures import delay_measures, measure_columns, rank_groups
 from tarmac.operators.percentiles import approx_percentile, delay_values, exact_percentile
 from tarmac.operators.rankings import top_n
 from tarmac.operators.stats import (
@@ -38,10 +39,16 @@ def carrier_delay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("airline_id", *SCORED, "sd_delay")
 
 
-def top_carriers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The ``n`` airlines with the lowest arrival delay score; ties by lower id."""
-    scored = scored_delay_stats(read_flights(spark, data_dir), ["airline_id"])
-    return top_n(scored, best_first(), n).select("rank", "airline_id", *SCORED)
+def top_carriers(spark: SparkSession, data_dir: str, n: int = 10,
+                 metric: str = "score") -> DataFrame:
+    """The ``n`` airlines with the lowest arrival delay ``metric``; ties by lower id.
+
+    ``metric`` is ``score`` (default), ``mean``, ``p95`` or ``late_share``; the
+    last two add ``p95_delay`` and ``late_share`` columns.
+    """
+    measures = delay_measures(read_flights(spark, data_dir), ["airline_id"], metric=metric)
+    return rank_groups(measures, "airline_id", n, metric).select(
+        "rank", "airline_id", *SCORED, *measure_columns(metric))
 
 
 def top_carriers_among_largest(spark: SparkSession, data_dir: str, n: int = 10,
@@ -79,11 +86,12 @@ def carrier_flight_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         "airline_id", "scheduled", "cancelled", "diverted", "completed", "completed_share")
 
 
-def weekday_arrival_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days of the week ranked by arrival delay score (1 = best)."""
-    scored = scored_delay_stats(read_flights(spark, data_dir), ["day_of_week"])
-    ranked = top_n(scored, [F.col("score").asc(), F.col("day_of_week").asc()], 7)
-    return ranked.select("day_of_week", F.col("rank").cast("int").alias("rank"), *SCORED)
+def weekday_arrival_ranking(spark: SparkSession, data_dir: str,
+                            metric: str = "score") -> DataFrame:
+    """The days of the week ranked by arrival delay ``metric`` (1 = best)."""
+    measures = delay_measures(read_flights(spark, data_dir), ["day_of_week"], metric=metric)
+    ranked = rank_groups(measures, "day_of_week", 7, metric)
+    return ranked.select("day_of_week", "rank", *SCORED, *measure_columns(metric))
 
 
 def _named_ranking(spark: SparkSession, data_dir: str, scored: DataFrame, n: int) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.text import route_report_line
 from tarmac.operators.lookups import find_flights, unknown_airline, with_name
+from tarmac.operators.measures import delay_measures, measure_columns, rank_groups
 from tarmac.operators.percentiles import approx_percentile, delay_values, exact_percentile
-from tarmac.operators.rankings import top_n, top_n_per_group
+from tarmac.operators.rankings import top_n
 from tarmac.operators.stats import delay_stats, scored_delay_stats
 from tarmac.operators.traffic import airport_flights
 from tarmac.session import run_dir
@@ -54,11 +55,11 @@ def route_mean_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def route_carrier_ranking(flights: DataFrame, n: int = 10) -> DataFrame:
-    """Per route, the ``n`` airlines with the lowest arrival score."""
-    scored = scored_delay_stats(flights, [*ROUTE, "airline_id"])
-    ranked = top_n_per_group(scored, ROUTE, [F.col("score").asc(), F.col("airline_id").asc()], n)
-    return ranked.select(*ROUTE, F.col("rank").cast("int").alias("rank"), "airline_id", *RANKED)
+def route_carrier_ranking(flights: DataFrame, n: int = 10, metric: str = "score") -> DataFrame:
+    """Per route, the ``n`` airlines with the lowest arrival ``metric``."""
+    measures = delay_measures(flights, [*ROUTE, "airline_id"], metric=metric)
+    ranked = rank_groups(measures, "airline_id", n, metric, within=ROUTE)
+    return ranked.select(*ROUTE, "rank", "airline_id", *RANKED, *measure_columns(metric))
 
 
 def route_report_lines(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -88,29 +89,32 @@ def origin_carrier_departure_stats(spark: SparkSession, data_dir: str) -> DataFr
                          "delay_sq_sum", "max_delay", "mean_delay", "score")
 
 
-def origin_carrier_ranking(flights: DataFrame, n: int = 10) -> DataFrame:
-    scored = scored_delay_stats(flights, ["origin_airport_id", "airline_id"], delay="dep_delay")
-    ranked = top_n_per_group(scored, ["origin_airport_id"],
-                             [F.col("score").asc(), F.col("airline_id").asc()], n)
-    return ranked.select("origin_airport_id", F.col("rank").cast("int").alias("rank"),
-                         "airline_id", *RANKED)
+def origin_carrier_ranking(flights: DataFrame, n: int = 10, metric: str = "score") -> DataFrame:
+    """Per origin airport, the ``n`` airlines with the lowest departure ``metric``."""
+    measures = delay_measures(flights, ["origin_airport_id", "airline_id"], delay="dep_delay",
+                              metric=metric)
+    ranked = rank_groups(measures, "airline_id", n, metric, within=["origin_airport_id"])
+    return ranked.select("origin_airport_id", "rank", "airline_id", *RANKED,
+                         *measure_columns(metric))
 
 
-def origin_top_carriers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Per airport, the ``n`` airlines with the best departure score, published by airport."""
+def origin_top_carriers(spark: SparkSession, data_dir: str, n: int = 10,
+                        metric: str = "score") -> DataFrame:
+    """Per airport, the ``n`` airlines with the best departure ``metric``, published by airport."""
     path = run_dir(spark, "origin_top_carriers") + "/answers"
-    store.publish(origin_carrier_ranking(read_flights(spark, data_dir), n), path,
+    store.publish(origin_carrier_ranking(read_flights(spark, data_dir), n, metric), path,
                   ["origin_airport_id", "rank"])
     return spark.read.parquet(path)
 
 
-def origin_top_destinations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Per airport, the ``n`` destinations with the best departure score, published by airport."""
-    scored = scored_delay_stats(read_flights(spark, data_dir), ROUTE, delay="dep_delay")
-    ranked = top_n_per_group(scored, ["origin_airport_id"],
-                             [F.col("score").asc(), F.col("dest_airport_id").asc()], n)
-    answers = ranked.select("origin_airport_id", F.col("rank").cast("int").alias("rank"),
-                            "dest_airport_id", *RANKED)
+def origin_top_destinations(spark: SparkSession, data_dir: str, n: int = 10,
+                            metric: str = "score") -> DataFrame:
+    """Per airport, the ``n`` destinations with the best departure ``metric``, published by airport."""
+    measures = delay_measures(read_flights(spark, data_dir), ROUTE, delay="dep_delay",
+                              metric=metric)
+    ranked = rank_groups(measures, "dest_airport_id", n, metric, within=["origin_airport_id"])
+    answers = ranked.select("origin_airport_id", "rank", "dest_airport_id", *RANKED,
+                            *measure_columns(metric))
     path = run_dir(spark, "origin_top_destinations") + "/answers"
     store.publish(answers, path, ["origin_airport_id", "rank"])
     return spark.read.parquet(path)

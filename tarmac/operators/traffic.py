@@ -16,6 +16,34 @@ def airport_flights(flights: DataFrame, side: str = "dest") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("flights")))
 
 
+SIDES = ("dest", "origin", "both")
+
+
+def airport_traffic(flights: DataFrame, side: str = "dest") -> DataFrame:
+    """Completed flights per airport as ``airport_id, flights``.
+
+    ``side`` counts arrivals (``dest``), departures (``origin``) or both ends
+    (``both``, one scan, a flight counted once at each end).
+    """
+    if side not in SIDES:
+        raise ValueError(f"side must be one of {', '.join(SIDES)}, not {side!r}")
+    if side == "both":
+        return airport_traffic_both(flights).select("airport_id", "flights")
+    return airport_flights(flights, side)
+
+
+def count_flights(flights: DataFrame, origin: int | None = None,
+                  dest: int | None = None) -> DataFrame:
+    """All scheduled flights (cancelled and diverted included) from ``origin``
+    and/or to ``dest``; the whole table when neither is given. One row, ``flights``."""
+    cond = F.lit(True)
+    if origin is not None:
+        cond = cond & (F.col("origin_airport_id") == F.lit(origin))
+    if dest is not None:
+        cond = cond & (F.col("dest_airport_id") == F.lit(dest))
+    return flights.where(cond).agg(F.count(F.lit(1)).alias("flights"))
+
+
 def _both_ends(flights: DataFrame, origin: str, dest: str, name: str) -> DataFrame:
     """One row per flight end: ``name``, ``dep`` (1 at the origin) and ``arr``."""
     ends = F.explode(F.array(

@@ -11,8 +11,8 @@ from tarmac.operators.lookups import unknown_airport, with_name
 from tarmac.operators.rankings import rank_all, top_n
 from tarmac.operators.stats import completed_flights as keep_completed
 from tarmac.operators.traffic import (
-    airport_flights, airport_traffic_both as traffic_both, city_market_traffic as market_traffic,
-    flight_outcomes, scheduled_counts,
+    airport_flights, airport_traffic, airport_traffic_both as traffic_both,
+    city_market_traffic as market_traffic, count_flights, flight_outcomes, scheduled_counts,
 )
 from tarmac.session import run_dir
 from tarmac.sources import exchange
@@ -72,6 +72,27 @@ def _traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("airport_id", F.col("flights").alias("traffic"))
 
 
+def top_airports(spark: SparkSession, data_dir: str, n: int = 10, side: str = "dest") -> DataFrame:
+    """The ``n`` airports with the most completed flights on ``side``
+    (``dest``, ``origin`` or ``both``), ties by lower id."""
+    counts = airport_traffic(read_flights(spark, data_dir), side)
+    ranked = top_n(counts, busiest_first(), n)
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "airport_id", "flights")
+
+
+def airports_by_popularity(spark: SparkSession, data_dir: str, side: str = "dest") -> DataFrame:
+    """Every airport ranked by completed flights on ``side``, busiest first."""
+    counts = airport_traffic(read_flights(spark, data_dir), side)
+    ranked = rank_all(counts, busiest_first())
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "airport_id", "flights")
+
+
+def scheduled_flight_count(spark: SparkSession, data_dir: str, origin: int | None = None,
+                           dest: int | None = None) -> DataFrame:
+    """All scheduled flights from ``origin`` and/or to ``dest`` (the table without either)."""
+    return count_flights(read_flights(spark, data_dir), origin, dest)
+
+
 def top_airports_by_traffic(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` busiest airports counting completed flights both to and from them."""
     ranked = top_n(_traffic(spark, data_dir),

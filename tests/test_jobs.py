@@ -158,3 +158,27 @@ def test_top_airports_agree_with_rank_frequency(spark, odd_dir):
     assert [(r.airport_id, r.traffic) for r in top] == \
         [(ranked[i].airport_id, ranked[i].traffic) for i in range(1, len(top) + 1)]
     assert ranked[len(ranked)].cumulative_share == pytest.approx(1.0)
+
+
+def test_airport_sides_and_counts(spark, odd_dir):
+    flights = spark.read.parquet(f"{odd_dir}/flights.parquet").toPandas()
+    done = flights[~flights.cancelled & ~flights.diverted]
+    sides = {
+        "dest": done.dest_airport_id.value_counts(),
+        "origin": done.origin_airport_id.value_counts(),
+        "both": pd.concat([done.origin_airport_id, done.dest_airport_id]).value_counts(),
+    }
+    for side, counts in sides.items():
+        frame = counts.rename_axis("airport_id").reset_index(name="flights").sort_values(
+            ["flights", "airport_id"], ascending=[False, True])
+        got = airports.top_airports(spark, odd_dir, n=5, side=side).orderBy("rank").collect()
+        assert [(r.airport_id, r.flights) for r in got] == \
+            list(zip(frame.airport_id.head(5), frame.flights.head(5)))
+        every = airports.airports_by_popularity(spark, odd_dir, side=side).collect()
+        assert len(every) == len(frame)
+    with pytest.raises(ValueError):
+        airports.top_airports(spark, odd_dir, side="up")
+    r = flights.iloc[0]
+    one = airports.scheduled_flight_count(spark, odd_dir, origin=int(r.origin_airport_id)).first()
+    assert one.flights == (flights.origin_airport_id == r.origin_airport_id).sum()
+    assert airports.scheduled_flight_count(spark, odd_dir).first().flights == len(flights)

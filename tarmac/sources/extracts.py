@@ -1,8 +1,10 @@
 """Parsing monthly flight extract lines into typed flights.
 
 Extract lines are comma-separated. A double quote switches quoting on or off
-and is removed; inside quotes a comma is data and a backslash takes the next
-character literally; outside quotes a backslash is an ordinary character.
+and is removed; inside quotes a comma is data. Two quoting dialects exist:
+in ``backslash`` (the extracts' own) a backslash inside quotes takes the next
+character literally; in ``excel`` a doubled quote inside quotes is one quote
+and a backslash is ordinary. Outside quotes a backslash is always ordinary.
 Lines end in a trailing comma, so a full row has 21 fields, and some files end
 every line in a carriage return, which is dropped.
 
@@ -11,8 +13,9 @@ any case) and blank lines are skipped. Any other line is quarantined with a
 reason: ``not_data`` (first field not all digits), ``short_row`` (fewer than
 20 fields) or ``bad_integer`` (a non-integer in fields 1-4, 6 or 9-14).
 
-The parse is a chain of JVM regular expressions, so it runs inside
-whole-stage code generation with no Python on the executors.
+The parse is a chain of JVM regular expressions with no Python on the
+executors; plain lines (no quoted commas, quotes or escapes) skip the
+quote-aware part and are split on commas.
 """
 
 from __future__ import annotations
@@ -33,6 +36,14 @@ SEGMENT_PATTERN = r'"(?:[^"\\]++|\\[\s\S])*+(?:"|\\?\z)|[^"]++'
 # Inside a quoted section (opening quote already removed): an escape pair,
 # the closing quote, or a dangling backslash at the end.
 UNESCAPE_PATTERN = r'\\([\s\S])|"\z|\\\z'
+# The same three patterns for Excel quoting, where "" inside quotes is a quote.
+EXCEL_FIELD_PATTERN = r'(?<=^|,)(?:[^,"]++|"(?:[^"]++|"")*+(?:"|\z))*+'
+EXCEL_SEGMENT_PATTERN = r'"(?:[^"]++|"")*+(?:"|\z)|[^"]++'
+EXCEL_UNESCAPE_PATTERN = r'"(")|"\z'
+DIALECTS = {
+    "backslash": (FIELD_PATTERN, SEGMENT_PATTERN, UNESCAPE_PATTERN),
+    "excel": (EXCEL_FIELD_PATTERN, EXCEL_SEGMENT_PATTERN, EXCEL_UNESCAPE_PATTERN),
+}
 
 # A plain data line: an all-digit first field, integers of at most nine digits
 # where integers belong, and every other field either unquoted or quoted
@@ -58,22 +69,30 @@ def strip_carriage_return(line: Column) -> Column:
                   ).otherwise(line)
 
 
-def _clean_field(field: Column) -> Column:
-    segments = F.regexp_extract_all(field, F.lit(SEGMENT_PATTERN), 0)
+def _patterns(dialect: str) -> tuple[str, str, str]:
+    if dialect not in DIALECTS:
+        raise ValueError(f"dialect must be one of {', '.join(DIALECTS)}, not {dialect!r}")
+    return DIALECTS[dialect]
+
+
+def _clean_field(field: Column, dialect: str = "backslash") -> Column:
+    _, segment, unescape = _patterns(dialect)
+    segments = F.regexp_extract_all(field, F.lit(segment), 0)
     cleaned = F.transform(
         segments,
         lambda s: F.when(
             s.startswith('"'),
-            F.regexp_replace(F.substring(s, 2, 1 << 30), UNESCAPE_PATTERN, "$1"),
+            F.regexp_replace(F.substring(s, 2, 1 << 30), unescape, "$1"),
         ).otherwise(s),
     )
     return F.when(F.instr(field, '"') == 0, field).otherwise(F.array_join(cleaned, ""))
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, dialect: str = "backslash") -> Column:
     """The fields of a line as an array of strings, quotes and escapes resolved."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 0)
-    return F.transform(raw, _clean_field)
+    field, _, _ = _patterns(dialect)
+    raw = F.regexp_extract_all(line, F.lit(field), 0)
+    return F.transform(raw, lambda f: _clean_field(f, dialect))
 
 
 def is_plain_data(line: Column) -> Column:
@@ -86,12 +105,16 @@ def split_plain(line: Column) -> Column:
     return F.split(F.replace(line, F.lit('"'), F.lit("")), ",", -1)
 
 
-def line_fields(line: Column) -> Column:
-    """The fields of any line: the plain split where it applies, else the full parse."""
-    return F.when(is_plain_data(line), split_plain(line)).otherwise(split_fields(line))
+def line_fields(line: Column, dialect: str = "backslash") -> Column:
+    """The fields of any line: the plain split where it applies, else the full parse.
+
+    Plain lines hold no backslash or quote inside quotes, so both dialects
+    split them alike.
+    """
+    return F.when(is_plain_data(line), split_plain(line)).otherwise(split_fields(line, dialect))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, dialect: str = "backslash") -> DataFrame:
     """Add ``text`` (line without its carriage return), ``fields`` and ``kind``.
 
     ``kind`` is ``blank``, ``header``, ``data`` or a quarantine reason.
@@ -101,7 +124,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     # ``kind`` cannot be pushed below it, so the optimizer does not inline the
     # split into every reference of ``fields`` in the filter.
     split_once = F.inline(F.array(F.struct(text.alias("text"),
-                                           line_fields(text).alias("fields"))))
+                                           line_fields(text, dialect).alias("fields"))))
     staged = lines.select(*lines.columns, split_once)
     first = F.get(F.col("fields"), 0)
     bad_integer = F.exists(
@@ -162,19 +185,19 @@ def typed_flight_columns(fields: Column) -> list[Column]:
     return [typed[name].alias(name) for name in EXTRACT_FIELDS]
 
 
-def parse_extract_lines(lines: DataFrame) -> DataFrame:
+def parse_extract_lines(lines: DataFrame, dialect: str = "backslash") -> DataFrame:
     """Typed flights of the data lines, keyed by ``file_name`` and ``line_no``.
 
     Malformed and non-data lines are excluded; see :func:`quarantine_lines`.
     Repeated lines stay separate flights.
     """
-    classified = classify_lines(lines).where(F.col("kind") == "data")
+    classified = classify_lines(lines, dialect).where(F.col("kind") == "data")
     return classified.select("file_name", "line_no", *typed_flight_columns(F.col("fields")))
 
 
-def quarantine_lines(lines: DataFrame) -> DataFrame:
+def quarantine_lines(lines: DataFrame, dialect: str = "backslash") -> DataFrame:
     """Lines that are neither data, header nor blank, with the reason."""
-    classified = classify_lines(lines)
+    classified = classify_lines(lines, dialect)
     return (classified.where(F.col("kind").isin(*QUARANTINE_REASONS))
             .select("file_name", "line_no", "line", F.col("kind").alias("reason")))
 

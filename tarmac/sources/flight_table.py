@@ -69,16 +69,17 @@ def with_flight_ids(parsed: DataFrame, numbers: DataFrame) -> DataFrame:
 
 
 def append_lines(spark: SparkSession, lines: DataFrame, table: str, tag: str | None = None,
-                 mode: str = "append") -> None:
+                 mode: str = "append", dialect: str = "backslash") -> None:
     """Parse ``lines`` and append flights and quarantined lines to ``table``.
 
     With ``mode="overwrite"`` and a fixed ``tag`` the write replaces the
     folder of that tag, which makes a retried micro-batch idempotent.
+    ``dialect`` is the quoting of the lines (see :mod:`tarmac.sources.extracts`).
     """
     tag = tag or "t" + uuid.uuid4().hex
     numbers = file_numbers(spark, lines, table, tag)
-    flights = with_flight_ids(parse_extract_lines(lines), numbers).select(*LOADED_COLUMNS)
-    quarantined = quarantine_lines(lines)
+    flights = with_flight_ids(parse_extract_lines(lines, dialect), numbers).select(*LOADED_COLUMNS)
+    quarantined = quarantine_lines(lines, dialect)
     target = f"tag={tag}"
     # No shuffle: each task writes its rows into the month folders it holds
     # (extract files are monthly, so mostly one), sorted locally by the writer.
@@ -86,7 +87,8 @@ def append_lines(spark: SparkSession, lines: DataFrame, table: str, tag: str | N
     quarantined.write.mode(mode).parquet(f"{table}/quarantine/{target}")
 
 
-def load_extracts(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+def load_extracts(spark: SparkSession, lines: DataFrame, table: str,
+                  dialect: str = "backslash") -> DataFrame:
     """Load extract lines into the flight table, skipping files already loaded.
 
     A load writes whole extract files in one job: if it stops, nothing of it
@@ -97,7 +99,7 @@ def load_extracts(spark: SparkSession, lines: DataFrame, table: str) -> DataFram
     if loaded is not None:
         lines = lines.join(loaded.select("file_name").distinct(), on="file_name",
                            how="left_anti")
-    append_lines(spark, lines, table)
+    append_lines(spark, lines, table, dialect=dialect)
     return read_flight_table(spark, table)
 
 

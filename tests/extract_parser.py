@@ -17,11 +17,20 @@ _DECIMAL = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
 INTEGER_POSITIONS = [0, 1, 2, 3, 5, 8, 9, 10, 11, 12, 13]
 
 
-def split(text: str) -> list[str]:
+def split(text: str, dialect: str = "backslash") -> list[str]:
     fields, current, quoted, i = [], [], False, 0
     while i < len(text):
         ch = text[i]
-        if quoted:
+        if quoted and dialect == "excel":
+            if ch == '"' and i + 1 < len(text) and text[i + 1] == '"':
+                current.append('"')
+                i += 2
+                continue
+            if ch == '"':
+                quoted = False
+            else:
+                current.append(ch)
+        elif quoted:
             if ch == "\\":
                 if i + 1 < len(text):
                     current.append(text[i + 1])
@@ -67,9 +76,9 @@ def _date(text: str):
         return None
 
 
-def classify(line: str) -> tuple[str, list[str]]:
+def classify(line: str, dialect: str = "backslash") -> tuple[str, list[str]]:
     text = line[:-1] if line.endswith("\r") else line
-    fields = split(text)
+    fields = split(text, dialect)
     if _SPACE.fullmatch(text):
         return "blank", fields
     if fields[0].lower() == "year":

@@ -187,3 +187,37 @@ def classify_plain(spark, lines):
 
     return classify_lines(lines).where(is_plain_data(strip_carriage_return(F.col("line")))) \
         .select("kind").distinct().collect()
+
+
+# Made-up lines in Excel quoting for the test: doubled quotes, a backslash kept.
+EXCEL_LINES = [
+    ("e.csv", 1, FIELDS_ROW.replace('"N152GT"', '"N1""52"')),
+    ("e.csv", 2, FIELDS_ROW.replace('"N152GT"', '"N1\\52"')),
+    ("e.csv", 3, FIELDS_ROW.replace('"N152GT"', '""""')),
+    ("e.csv", 4, FIELDS_ROW.replace('"7252"', '"72,52"')),
+    ("e.csv", 5, FIELDS_ROW),
+    ("e.csv", 6, '"2008"' + FIELDS_ROW[4:]),
+]
+
+
+def test_excel_dialect(spark, odd_dir):
+    df = spark.createDataFrame(EXCEL_LINES, EXTRACT_LINE_SCHEMA)
+    got = {r.line_no: r for r in parse_extract_lines(df, dialect="excel").collect()}
+    assert got[1].tail_number == 'N1"52'
+    assert got[2].tail_number == "N1\\52"
+    assert got[3].tail_number == '"'
+    assert got[4].flight_number == "72,52"
+    assert got[6].year == 2008
+    want = []
+    for file_name, line_no, line in EXCEL_LINES:
+        kind, fields = classify(line, "excel")
+        if kind == "data":
+            want.append((file_name, line_no, *typed(fields)))
+    assert_same_rows([tuple(r) for r in got.values()], want)
+    lines_df = spark.read.parquet(f"{odd_dir}/flight_csv_lines.parquet")
+    lines = [tuple(r) for r in lines_df.select("file_name", "line_no", "line").collect()]
+    want = [(f, n, *typed(fields)) for f, n, line in lines
+            for kind, fields in [classify(line, "excel")] if kind == "data"]
+    assert_same_rows([tuple(r) for r in parse_extract_lines(lines_df, "excel").collect()], want)
+    with pytest.raises(ValueError):
+        parse_extract_lines(df, dialect="tsv")

@@ -23,9 +23,18 @@ def latest_airports(versions: DataFrame) -> DataFrame:
             .select("airport_id", *[F.col("_v")[c].alias(c) for c in others]))
 
 
-def carrier_decode(carriers: DataFrame) -> DataFrame:
-    """One row per ``airline_id``: its last line, whatever the validity dates."""
-    return latest_per_key(carriers, "airline_id").drop("line_no")
+def carrier_decode(carriers: DataFrame, keep: str = "last") -> DataFrame:
+    """The carrier decode by airline.
+
+    ``keep="last"``: one row per ``airline_id``, its last line whatever the
+    validity dates. ``keep="all"``: every distinct line of the history, in
+    file order within each airline (``line_no`` kept).
+    """
+    if keep == "last":
+        return latest_per_key(carriers, "airline_id").drop("line_no")
+    if keep == "all":
+        return carriers.dropDuplicates(["line_no"])
+    raise ValueError(f"keep must be 'last' or 'all', not {keep!r}")
 
 
 def codes_matching(versions: DataFrame, code: str) -> DataFrame:

@@ -182,3 +182,60 @@ def test_airport_sides_and_counts(spark, odd_dir):
     one = airports.scheduled_flight_count(spark, odd_dir, origin=int(r.origin_airport_id)).first()
     assert one.flights == (flights.origin_airport_id == r.origin_airport_id).sum()
     assert airports.scheduled_flight_count(spark, odd_dir).first().flights == len(flights)
+
+
+def test_page_without_size_lists_the_rest_in_order(spark, odd_dir):
+    from tarmac.operators.paging import full_order, page
+    from tarmac.plans.quality import PAGE_ORDER
+
+    flights = spark.read.parquet(f"{odd_dir}/flights.parquet")
+    order = full_order(flights.columns, PAGE_ORDER)
+    rest = page(flights, order, offset=7, size=None).orderBy("position").collect()
+    total = flights.count()
+    assert [r.position for r in rest] == list(range(8, total + 1))
+    first = page(flights, order, offset=7, size=20).collect()
+    assert_same_rows([tuple(r) for r in first], [tuple(r) for r in rest[:20]])
+
+
+def test_carrier_history(spark, odd_dir):
+    from tarmac.sources.master import carrier_decode
+
+    carriers_df = spark.read.parquet(f"{odd_dir}/carriers.parquet")
+    history = carrier_decode(carriers_df, keep="all")
+    assert history.count() == carriers_df.select("line_no").distinct().count()
+    last = carrier_decode(carriers_df)
+    assert last.count() == carriers_df.select("airline_id").distinct().count()
+    with pytest.raises(ValueError):
+        carrier_decode(carriers_df, keep="first")
+
+
+def test_extract_files_read_with_line_numbers(spark, scratch_dir):
+    from tarmac.sources.extracts import read_extract_files
+
+    folder = f"{scratch_dir}/extracts"
+    import os
+    os.makedirs(folder)
+    # Made-up extract files for the test; one ends its lines in CR LF.
+    with open(f"{folder}/ontime_2008_01.csv", "w", newline="") as f:
+        f.write("Year,Month\n2008,1\n\n2008,1,x\n")
+    with open(f"{folder}/ontime_2008_02.csv", "w", newline="") as f:
+        f.write("Year,Month\r\n2008,2\r\n")
+    got = sorted(tuple(r) for r in read_extract_files(spark, folder).collect())
+    assert got == [
+        ("ontime_2008_01.csv", 1, "Year,Month"), ("ontime_2008_01.csv", 2, "2008,1"),
+        ("ontime_2008_01.csv", 3, ""), ("ontime_2008_01.csv", 4, "2008,1,x"),
+        ("ontime_2008_02.csv", 1, "Year,Month\r"), ("ontime_2008_02.csv", 2, "2008,2\r"),
+    ]
+
+
+def test_published_answers_are_fetched_by_key(spark, odd_dir):
+    from tarmac.sources import store
+
+    answers = routes.origin_top_carriers(spark, odd_dir)
+    path = answers.inputFiles()[0].rsplit("/", 1)[0]
+    one = answers.select("origin_airport_id").first().origin_airport_id
+    fetched = store.lookup(spark, path, origin_airport_id=one)
+    assert_same_rows([tuple(r) for r in fetched.collect()],
+                     [tuple(r) for r in answers.where(F.col("origin_airport_id") == one).collect()])
+    plan = fetched._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(origin_airport_id), EqualTo(origin_airport_id" in plan

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import airport_report_line
 from tarmac.operators.distribution import powerlaw_fit, rank_frequency, rank_size_fits
 from tarmac.operators.lookups import unknown_airport, with_name
+from tarmac.operators.measures import delay_measures, rank_groups
 from tarmac.operators.rankings import rank_all, top_n
 from tarmac.operators.stats import completed_flights as keep_completed
 from tarmac.operators.traffic import (
@@ -138,3 +139,25 @@ def airport_report_lines(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
     counts = airport_flights(read_flights(spark, data_dir), "dest")
     named = named_top_airports(spark, data_dir, counts, n)
     return named.select("rank", airport_report_line().alias("line")).orderBy("rank")
+
+
+def departure_hour(crs_dep_time: Column) -> Column:
+    """Scheduled departure hour 0-23 from ``hhmm`` text; ``2400`` (midnight) is hour 0."""
+    hhmm = crs_dep_time.try_cast("int")
+    return (F.floor(hhmm / 100) % 24).cast("int")
+
+
+def departure_hour_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled departure hours ranked by departure delay score, the best hour to leave first.
+
+    Per hour over completed flights with a departure delay: the summary,
+    mean, score and the share leaving 15 or more minutes late. Rank 1 is the
+    lowest score, ties by the earlier hour. Flights whose scheduled time is
+    not a number are left out.
+    """
+    flights = read_flights(spark, data_dir).withColumn("hour", departure_hour(F.col("crs_dep_time")))
+    flights = flights.where(F.col("hour").isNotNull())
+    measures = delay_measures(flights, ["hour"], delay="dep_delay", metric="late_share")
+    ranked = rank_groups(measures, "hour", 24, "score")
+    return ranked.select("hour", "rank", "num_flights", "delay_sum", "delay_sq_sum", "max_delay",
+                         "mean_delay", "score", "late_share")

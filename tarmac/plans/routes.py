@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.columns import completed
 from tarmac.functions.text import route_report_line
 from tarmac.operators.lookups import find_flights, unknown_airline, with_name
 from tarmac.operators.measures import delay_measures, measure_columns, rank_groups
@@ -209,3 +210,23 @@ def route_carrier_flights(spark: SparkSession, data_dir: str, origin_airport_id:
     key = top_n(per_airline, [F.col("rows").desc(), F.col("airline_id").asc()], 1) \
         .select(*ROUTE, "airline_id")
     return on_route.join(key, on=[*ROUTE, "airline_id"], how="left_semi").select(*columns)
+
+
+def route_carrier_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's share of the completed flights on every directed route.
+
+    ``flights`` counts completed rows (null delays included); ``share`` is
+    that count over the route's completed flights and ``rank`` orders the
+    airlines of a route by flights, most first, ties by lower airline id.
+    The window runs per route over one row per airline, so a busy route
+    never gathers its flights in one task.
+    """
+    counts = (read_flights(spark, data_dir).where(completed())
+              .groupBy(*ROUTE, "airline_id").agg(F.count(F.lit(1)).alias("flights")))
+    route = Window.partitionBy(*ROUTE)
+    ranked = (counts
+              .withColumn("share", F.col("flights") / F.sum("flights").over(route))
+              .withColumn("rank", F.row_number().over(
+                  route.orderBy(F.col("flights").desc(), F.col("airline_id").asc()))))
+    return ranked.select(*ROUTE, "airline_id", "flights", "share",
+                         F.col("rank").cast("int").alias("rank"))

@@ -196,8 +196,13 @@ def parse_extract_lines(lines: DataFrame, dialect: str = "backslash") -> DataFra
 
 
 def quarantine_lines(lines: DataFrame, dialect: str = "backslash") -> DataFrame:
-    """Lines that are neither data, header nor blank, with the reason."""
-    classified = classify_lines(lines, dialect)
+    """Lines that are neither data, header nor blank, with the reason.
+
+    Plain lines are data, so one cheap pattern test sets them aside and only
+    the few other lines go through the full classification.
+    """
+    others = lines.where(~is_plain_data(strip_carriage_return(F.col("line"))))
+    classified = classify_lines(others, dialect)
     return (classified.where(F.col("kind").isin(*QUARANTINE_REASONS))
             .select("file_name", "line_no", "line", F.col("kind").alias("reason")))
 

@@ -46,5 +46,14 @@ def description_part(description: Column | str, index: int) -> Column:
     return trim_blank(F.get(parts, F.lit(index)))
 
 
+def departure_hour(crs_dep_time: Column | str) -> Column:
+    """Scheduled departure hour 0-23 from ``hhmm`` text; ``2400`` (midnight) is hour 0.
+
+    Null when the text is not a number.
+    """
+    hhmm = _as_col(crs_dep_time).try_cast("int")
+    return (F.floor(hhmm / 100) % 24).cast("int")
+
+
 def _as_col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.columns import departure_hour
 from tarmac.functions.text import airport_report_line
 from tarmac.operators.distribution import powerlaw_fit, rank_frequency, rank_size_fits
 from tarmac.operators.lookups import unknown_airport, with_name
@@ -141,12 +142,6 @@ def airport_report_lines(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
     return named.select("rank", airport_report_line().alias("line")).orderBy("rank")
 
 
-def departure_hour(crs_dep_time: Column) -> Column:
-    """Scheduled departure hour 0-23 from ``hhmm`` text; ``2400`` (midnight) is hour 0."""
-    hhmm = crs_dep_time.try_cast("int")
-    return (F.floor(hhmm / 100) % 24).cast("int")
-
-
 def departure_hour_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled departure hours ranked by departure delay score, the best hour to leave first.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import completed
+from tarmac.functions.columns import completed, departure_hour
 from tarmac.functions.text import route_report_line
 from tarmac.operators.lookups import find_flights, unknown_airline, with_name
 from tarmac.operators.measures import delay_measures, measure_columns, rank_groups
@@ -230,3 +230,19 @@ def route_carrier_shares(spark: SparkSession, data_dir: str) -> DataFrame:
                   route.orderBy(F.col("flights").desc(), F.col("airline_id").asc()))))
     return ranked.select(*ROUTE, "airline_id", "flights", "share",
                          F.col("rank").cast("int").alias("rank"))
+
+
+def route_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay statistics per directed route and scheduled departure hour.
+
+    Hours are 0-23 (``2400`` is midnight, hour 0); ``rank`` orders the hours
+    of a route by arrival score, best first, ties by the earlier hour, so a
+    traveller can pick the best time of day to fly a given route. Flights
+    whose scheduled time is not a number are left out. The ranking window runs
+    per route over at most 24 rows.
+    """
+    flights = read_flights(spark, data_dir).withColumn("hour", departure_hour(F.col("crs_dep_time")))
+    scored = scored_delay_stats(flights.where(F.col("hour").isNotNull()), [*ROUTE, "hour"])
+    ranked = rank_groups(scored, "hour", 24, "score", within=ROUTE)
+    return ranked.select(*ROUTE, "hour", "rank", "num_flights", "delay_sum", "delay_sq_sum",
+                         "max_delay", "mean_delay", "score")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import completed
@@ -49,24 +49,60 @@ def second_legs(candidates: DataFrame, year: int, gap_days: int = 2) -> DataFram
                             & (F.col("crs_dep_time") > NOON))
 
 
+def _pick() -> Column:
+    """The leg order as one struct: delay, departure, airline, flight number as integer."""
+    return F.struct(
+        F.col("arr_delay"), F.col("crs_dep_time"), F.col("airline_id"),
+        F.col("flight_number").try_cast("long").alias("flight_no"), F.col("flight_number"))
+
+
 def best_legs(legs: DataFrame) -> DataFrame:
     """The least-delayed flight per (origin, dest, date).
 
     Ties: earliest departure, lower airline, lower flight number as integer.
-    ``min`` over a struct is an ordinary partial aggregate, so a busy route
-    day is reduced map-side and never gathered whole.
+    ``min`` over a struct is a partial aggregate, so a busy route day is
+    reduced map-side and never gathered whole.
     """
-    pick = F.struct(
-        F.col("arr_delay"), F.col("crs_dep_time"), F.col("airline_id"),
-        F.col("flight_number").try_cast("long").alias("flight_no"), F.col("flight_number"))
     return (legs.groupBy("origin_airport_id", "dest_airport_id", "flight_date")
-            .agg(F.min(pick).alias("best")))
+            .agg(F.min(_pick()).alias("best")))
+
+
+def _both_halves(flights: DataFrame, year: int, gap_days: int) -> DataFrame:
+    """Candidate legs of either kind from one scan, with ``morning`` telling them apart.
+
+    Morning and afternoon legs are disjoint (noon itself is neither), so one
+    aggregate keyed by half-day serves both sides of the join and the flights
+    are read once.
+    """
+    first, last, first2, last2 = _year_bounds(year, gap_days)
+    date = F.col("flight_date")
+    morning = (F.col("crs_dep_time") < NOON) & date.between(F.lit(first), F.lit(last))
+    afternoon = (F.col("crs_dep_time") > NOON) & date.between(F.lit(first2), F.lit(last2))
+    # The join keys of both sides (either airport, the date and the date of
+    # the second leg) are stated non-null here, in the shared part of the
+    # plan, so the join adds no side-specific null filter that would split it.
+    known = (F.col("origin_airport_id").isNotNull() & F.col("dest_airport_id").isNotNull()
+             & F.date_add(F.col("flight_date"), gap_days).isNotNull())
+    return (candidate_legs(flights).where((morning | afternoon) & known)
+            .withColumn("morning", F.col("crs_dep_time") < NOON))
+
+
+def _per_half(legs: DataFrame, value: Column) -> DataFrame:
+    """``value`` per (origin, dest, date, half-day), with ``is_morning``.
+
+    The sides of the trip join select their half by ``is_morning``, an
+    aggregate output rather than a grouping key, so the selection is not
+    pushed below the aggregate: both sides are the same plan and Spark
+    reuses its shuffle instead of scanning the flights twice.
+    """
+    return (legs.groupBy("origin_airport_id", "dest_airport_id", "flight_date", "morning")
+            .agg(value, F.max("morning").alias("is_morning")))
 
 
 def best_two_leg_trips(flights: DataFrame, year: int = 2008, gap_days: int = 2) -> DataFrame:
     """One row per (X, Y, Z, start date in ``year``) with both legs present."""
-    candidates = candidate_legs(flights)
-    leg1 = best_legs(first_legs(candidates, year, gap_days)).select(
+    best = _per_half(_both_halves(flights, year, gap_days), F.min(_pick()).alias("best"))
+    leg1 = best.where(F.col("is_morning")).select(
         F.col("origin_airport_id"), F.col("dest_airport_id").alias("stop_airport_id"),
         F.col("flight_date").alias("leg1_date"),
         F.date_add("flight_date", gap_days).alias("join_date"),
@@ -74,7 +110,7 @@ def best_two_leg_trips(flights: DataFrame, year: int = 2008, gap_days: int = 2)
         F.col("best.flight_number").alias("leg1_flight_number"),
         F.col("best.crs_dep_time").alias("leg1_dep_time"),
         F.col("best.arr_delay").alias("leg1_arr_delay"))
-    leg2 = best_legs(second_legs(candidates, year, gap_days)).select(
+    leg2 = best.where(~F.col("is_morning")).select(
         F.col("origin_airport_id").alias("stop_airport_id"),
         F.col("dest_airport_id"),
         F.col("flight_date").alias("join_date"),
@@ -88,18 +124,17 @@ def best_two_leg_trips(flights: DataFrame, year: int = 2008, gap_days: int = 2)
 def two_leg_connections(flights: DataFrame, year: int = 2008, gap_days: int = 2) -> DataFrame:
     """Number of (leg 1, leg 2) flight pairs per (X, Y, Z, start date).
 
-    Counted as the product of per-day leg counts, never by listing the pairs.
+    Counted as the product of per-day leg counts, never by listing the pairs;
+    both leg kinds come from one scan.
     """
-    candidates = candidate_legs(flights)
-    leg1 = (first_legs(candidates, year, gap_days)
-            .groupBy("origin_airport_id", F.col("dest_airport_id").alias("stop_airport_id"),
-                     F.col("flight_date").alias("leg1_date"))
-            .agg(F.count(F.lit(1)).alias("n1"))
-            .withColumn("join_date", F.date_add("leg1_date", gap_days)))
-    leg2 = (second_legs(candidates, year, gap_days)
-            .groupBy(F.col("origin_airport_id").alias("stop_airport_id"), "dest_airport_id",
-                     F.col("flight_date").alias("join_date"))
-            .agg(F.count(F.lit(1)).alias("n2")))
+    counts = _per_half(_both_halves(flights, year, gap_days), F.count(F.lit(1)).alias("n"))
+    leg1 = counts.where(F.col("is_morning")).select(
+        "origin_airport_id", F.col("dest_airport_id").alias("stop_airport_id"),
+        F.col("flight_date").alias("leg1_date"), F.col("n").alias("n1"),
+        F.date_add("flight_date", gap_days).alias("join_date"))
+    leg2 = counts.where(~F.col("is_morning")).select(
+        F.col("origin_airport_id").alias("stop_airport_id"), "dest_airport_id",
+        F.col("flight_date").alias("join_date"), F.col("n").alias("n2"))
     return (leg1.join(leg2, on=["stop_airport_id", "join_date"], how="inner")
             .select("origin_airport_id", "stop_airport_id", "dest_airport_id", "leg1_date",
                     (F.col("n1") * F.col("n2")).alias("pairs")))

@@ -56,3 +56,13 @@ def test_name_joins_are_broadcast(spark, small_dir):
 def test_power_law_fit_uses_arrow_batches(spark, small_dir):
     plan = plan_text(airports.popularity_powerlaw_mle(spark, small_dir))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_trip_legs_share_one_scan(spark, small_dir):
+    from tarmac.operators import trips as trip_ops
+    from tarmac.sources.tables import flights
+
+    for build in (trip_ops.best_two_leg_trips, trip_ops.two_leg_connections):
+        df = build(flights(spark, small_dir))
+        df.collect()
+        assert "ReusedExchange" in plan_text(df)

@@ -203,13 +203,17 @@ def route_carrier_flights(spark: SparkSession, data_dir: str, origin_airport_id:
     flights = read_flights(spark, data_dir)
     if origin_airport_id is not None and dest_airport_id is not None and airline_id is not None:
         return find_flights(flights, origin_airport_id, dest_airport_id, airline_id)
-    columns = flights.columns
-    route = _busiest_route(spark, data_dir)
-    on_route = flights.join(route, on=ROUTE, how="left_semi")
-    per_airline = on_route.groupBy(*ROUTE, "airline_id").agg(F.count(F.lit(1)).alias("rows"))
-    key = top_n(per_airline, [F.col("rows").desc(), F.col("airline_id").asc()], 1) \
-        .select(*ROUTE, "airline_id")
-    return on_route.join(key, on=[*ROUTE, "airline_id"], how="left_semi").select(*columns)
+    # One aggregate per (route, airline), bounded by routes times airlines,
+    # gives both the busiest route and its busiest airline; the flights are
+    # then read once more to fetch that airline's rows on the route.
+    per_airline = (flights.groupBy(*ROUTE, "airline_id").agg(F.count(F.lit(1)).alias("rows"))
+                   .withColumn("route_rows", F.sum("rows").over(Window.partitionBy(*ROUTE))))
+    order = [F.col("route_rows").desc(), *[F.col(c).asc() for c in ROUTE],
+             F.col("rows").desc(), F.col("airline_id").asc()]
+    key = top_n(per_airline, order, 1).select(*ROUTE, "airline_id")
+    # A single key row: broadcasting it is bounded.
+    return flights.join(F.broadcast(key), on=[*ROUTE, "airline_id"], how="left_semi") \
+        .select(*flights.columns)
 
 
 def route_carrier_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,11 @@ pandas UDFs, one batch of candidate rows at a time.
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
-
 import math
+import sys
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 

@@ -64,8 +64,9 @@ def file_numbers(spark: SparkSession, lines: DataFrame, table: str, tag: str) ->
 def with_flight_ids(parsed: DataFrame, numbers: DataFrame) -> DataFrame:
     """Add ``flight_id`` from the file number and the line number."""
     ids = (F.col("file_no") * F.lit(1 << 32) + F.col("line_no")).alias("flight_id")
-    # One row per extract file (a dozen a year): small enough to broadcast at any scale.
-    return parsed.join(F.broadcast(numbers), on="file_name", how="inner").select(ids, *parsed.columns)
+    # One row per extract file, read back from the registry just written, so
+    # Spark knows its size: it is broadcast while small and shuffled beyond.
+    return parsed.join(numbers, on="file_name", how="inner").select(ids, *parsed.columns)
 
 
 def append_lines(spark: SparkSession, lines: DataFrame, table: str, tag: str | None = None,

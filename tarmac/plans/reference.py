@@ -81,11 +81,11 @@ def closed_airport_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new airport table snapshot without the airports whose current version is closed."""
     versions = airport_versions(read_table(spark, data_dir, "airports"))
     closed = latest_airports(versions).where(F.col("is_closed") == F.lit(True)).select("airport_id")
-    kept = delete_by_keys(versions, closed, "airport_id").select(
-        "airport_seq_id", "airport_id", "airport_code", "is_latest", "is_closed")
+    kept = delete_by_keys(versions, closed, "airport_id")
     path = run_dir(spark, "airport_table") + "/snapshot"
     store.write_table(kept, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(
+        "airport_seq_id", "airport_id", "airport_code", "is_latest", "is_closed")
 
 
 def airport_code_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

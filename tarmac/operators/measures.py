@@ -54,8 +54,14 @@ def best_by(measures: DataFrame, item: str, metric: str = "score") -> list:
 
 
 def rank_groups(measures: DataFrame, item: str, n: int, metric: str = "score",
-                within: list[str] | None = None) -> DataFrame:
-    """The best ``n`` rows by ``metric`` (within each ``within`` group when given)."""
+                within: list[str] | None = None, min_flights: int = 1) -> DataFrame:
+    """The best ``n`` rows by ``metric`` (within each ``within`` group when given).
+
+    Rows with fewer than ``min_flights`` flights are not ranked: one flight
+    has no deviation, so tiny groups would otherwise rank too well.
+    """
+    if min_flights > 1:
+        measures = measures.where(F.col("num_flights") >= F.lit(min_flights))
     order = best_by(measures, item, metric)
     ranked = top_n_per_group(measures, within, order, n) if within else top_n(measures, order, n)
     return ranked.withColumn("rank", F.col("rank").cast("int"))

@@ -56,10 +56,12 @@ def route_mean_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def route_carrier_ranking(flights: DataFrame, n: int = 10, metric: str = "score") -> DataFrame:
-    """Per route, the ``n`` airlines with the lowest arrival ``metric``."""
+def route_carrier_ranking(flights: DataFrame, n: int = 10, metric: str = "score",
+                          min_flights: int = 1) -> DataFrame:
+    """Per route, the ``n`` airlines with the lowest arrival ``metric``
+    among those with at least ``min_flights`` flights."""
     measures = delay_measures(flights, [*ROUTE, "airline_id"], metric=metric)
-    ranked = rank_groups(measures, "airline_id", n, metric, within=ROUTE)
+    ranked = rank_groups(measures, "airline_id", n, metric, within=ROUTE, min_flights=min_flights)
     return ranked.select(*ROUTE, "rank", "airline_id", *RANKED, *measure_columns(metric))
 
 
@@ -96,30 +98,34 @@ def origin_carrier_departure_stats(spark: SparkSession, data_dir: str) -> DataFr
                          "delay_sq_sum", "max_delay", "mean_delay", "score")
 
 
-def origin_carrier_ranking(flights: DataFrame, n: int = 10, metric: str = "score") -> DataFrame:
-    """Per origin airport, the ``n`` airlines with the lowest departure ``metric``."""
+def origin_carrier_ranking(flights: DataFrame, n: int = 10, metric: str = "score",
+                           min_flights: int = 1) -> DataFrame:
+    """Per origin airport, the ``n`` airlines with the lowest departure ``metric``
+    among those with at least ``min_flights`` flights."""
     measures = delay_measures(flights, ["origin_airport_id", "airline_id"], delay="dep_delay",
                               metric=metric)
-    ranked = rank_groups(measures, "airline_id", n, metric, within=["origin_airport_id"])
+    ranked = rank_groups(measures, "airline_id", n, metric, within=["origin_airport_id"],
+                         min_flights=min_flights)
     return ranked.select("origin_airport_id", "rank", "airline_id", *RANKED,
                          *measure_columns(metric))
 
 
 def origin_top_carriers(spark: SparkSession, data_dir: str, n: int = 10,
-                        metric: str = "score") -> DataFrame:
+                        metric: str = "score", min_flights: int = 1) -> DataFrame:
     """Per airport, the ``n`` airlines with the best departure ``metric``, published by airport."""
     path = run_dir(spark, "origin_top_carriers") + "/answers"
-    store.publish(origin_carrier_ranking(read_flights(spark, data_dir), n, metric), path,
+    store.publish(origin_carrier_ranking(read_flights(spark, data_dir), n, metric, min_flights), path,
                   ["origin_airport_id", "rank"])
     return spark.read.parquet(path)
 
 
 def origin_top_destinations(spark: SparkSession, data_dir: str, n: int = 10,
-                            metric: str = "score") -> DataFrame:
+                            metric: str = "score", min_flights: int = 1) -> DataFrame:
     """Per airport, the ``n`` destinations with the best departure ``metric``, published by airport."""
     measures = delay_measures(read_flights(spark, data_dir), ROUTE, delay="dep_delay",
                               metric=metric)
-    ranked = rank_groups(measures, "dest_airport_id", n, metric, within=["origin_airport_id"])
+    ranked = rank_groups(measures, "dest_airport_id", n, metric, within=["origin_airport_id"],
+                         min_flights=min_flights)
     answers = ranked.select("origin_airport_id", "rank", "dest_airport_id", *RANKED,
                             *measure_columns(metric))
     path = run_dir(spark, "origin_top_destinations") + "/answers"

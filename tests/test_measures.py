@@ -54,3 +54,10 @@ def test_origin_ranking_by_late_share(spark, odd_dir):
 def test_unknown_metric_is_refused(spark, odd_dir):
     with pytest.raises(ValueError):
         carriers.top_carriers(spark, odd_dir, metric="median")
+
+
+def test_min_flights_leaves_small_groups_unranked(spark, odd_dir):
+    got = routes.origin_top_carriers(spark, odd_dir, min_flights=20).collect()
+    assert got and all(r.num_flights >= 20 for r in got)
+    every = routes.origin_top_carriers(spark, odd_dir).collect()
+    assert any(r.num_flights < 20 for r in every)

@@ -26,18 +26,20 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import integer_text, is_all_digits
 from tarmac.sources.tables import EXTRACT_FIELDS
 
-# One field: runs of characters other than comma and quote, or quoted
-# sections (a backslash inside quotes escapes the next character; an
-# unterminated quote runs to the end of the line). The look-behind anchors
-# every field at the line start or just after a separating comma.
-FIELD_PATTERN = r'(?<=^|,)(?:[^,"]++|"(?:[^"\\]++|\\[\s\S])*+(?:"|\\?\z))*+'
+# One field with the comma before it: runs of characters other than comma and
+# quote, or quoted sections (a backslash inside quotes escapes the next
+# character; an unterminated quote runs to the end of the line). The line is
+# given a leading comma, so every field match starts with its own separator:
+# matches never overlap or come out empty, and a comma inside an unterminated
+# quote never starts another field.
+FIELD_PATTERN = r',(?:[^,"]++|"(?:[^"\\]++|\\[\s\S])*+(?:"|\\?\z))*+'
 # The parts of one field: a quoted section or a run without quotes.
 SEGMENT_PATTERN = r'"(?:[^"\\]++|\\[\s\S])*+(?:"|\\?\z)|[^"]++'
 # Inside a quoted section (opening quote already removed): an escape pair,
 # the closing quote, or a dangling backslash at the end.
 UNESCAPE_PATTERN = r'\\([\s\S])|"\z|\\\z'
 # The same three patterns for Excel quoting, where "" inside quotes is a quote.
-EXCEL_FIELD_PATTERN = r'(?<=^|,)(?:[^,"]++|"(?:[^"]++|"")*+(?:"|\z))*+'
+EXCEL_FIELD_PATTERN = r',(?:[^,"]++|"(?:[^"]++|"")*+(?:"|\z))*+'
 EXCEL_SEGMENT_PATTERN = r'"(?:[^"]++|"")*+(?:"|\z)|[^"]++'
 EXCEL_UNESCAPE_PATTERN = r'"(")|"\z'
 DIALECTS = {
@@ -47,14 +49,15 @@ DIALECTS = {
 
 # A plain data line: an all-digit first field, integers of at most nine digits
 # where integers belong, and every other field either unquoted or quoted
-# without commas, quotes or backslashes inside, for at least 20 fields. Such a
+# without commas, quotes or backslashes inside, for at least 20 fields, with
+# no quote at all after the 20th. Such a
 # line is data under the full rules, and removing its quotes then splitting on
 # commas gives its fields, so the quote-aware parser is needed only for the
 # other lines.
 _ANY = r'(?:[^,"]*+|"[^"\\,]*+")'
 _INT = r"[+-]?[0-9]{1,9}"
 PLAIN_DATA_PATTERN = (r"\A[0-9]{1,9}" + f",{_INT}" * 3 + f",{_ANY},{_INT}" + f",{_ANY}" * 2
-                      + f",{_INT}" * 6 + f",{_ANY}" * 6 + r"(?:,|\z)")
+                      + f",{_INT}" * 6 + f",{_ANY}" * 6 + r'(?:,[^"]*+)?\z')
 
 # 0-based positions of the fields that must hold integers.
 INTEGER_POSITIONS = [0, 1, 2, 3, 5, 8, 9, 10, 11, 12, 13]
@@ -91,8 +94,9 @@ def _clean_field(field: Column, dialect: str = "backslash") -> Column:
 def split_fields(line: Column, dialect: str = "backslash") -> Column:
     """The fields of a line as an array of strings, quotes and escapes resolved."""
     field, _, _ = _patterns(dialect)
-    raw = F.regexp_extract_all(line, F.lit(field), 0)
-    return F.transform(raw, lambda f: _clean_field(f, dialect))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(field), 0)
+    # Drop each match's leading separator, then resolve quotes and escapes.
+    return F.transform(raw, lambda f: _clean_field(F.substring(f, 2, 1 << 30), dialect))
 
 
 def is_plain_data(line: Column) -> Column:

@@ -221,3 +221,41 @@ def test_excel_dialect(spark, odd_dir):
     assert_same_rows([tuple(r) for r in parse_extract_lines(lines_df, "excel").collect()], want)
     with pytest.raises(ValueError):
         parse_extract_lines(df, dialect="tsv")
+
+
+def _random_lines(seed: int, count: int) -> list[tuple]:
+    import random
+
+    rng = random.Random(seed)
+    alphabet = ['"', ",", "\\", "x", "5", " ", "\t", "\r", "Y"]
+    lines = []
+    for i in range(count):
+        if i % 3 == 0:
+            line = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30)))
+        else:
+            chars = list(FIELDS_ROW)
+            for _ in range(rng.randint(1, 3)):
+                chars.insert(rng.randrange(len(chars) + 1), rng.choice(alphabet))
+            line = "".join(chars)
+        lines.append(("r.csv", i + 1, line))
+    return lines
+
+
+@pytest.mark.parametrize("dialect", ["backslash", "excel"])
+def test_random_lines_agree_with_brute_force(spark, dialect):
+    from pyspark.sql import functions as F
+    from tarmac.sources.extracts import classify_lines
+
+    # Random made-up lines for the test, most of them near-copies of a data row.
+    lines = _random_lines(7, 3000)
+    df = spark.createDataFrame(lines, EXTRACT_LINE_SCHEMA)
+    got = {r.line_no: (r.kind, list(r.fields)) for r in
+           classify_lines(df, dialect).select("line_no", "kind", "fields").collect()}
+    for _, line_no, line in lines:
+        kind, fields = classify(line, dialect)
+        assert got[line_no][0] == kind, (line, got[line_no], kind)
+        if kind not in ("blank",):
+            assert got[line_no][1] == fields, (line, got[line_no][1], fields)
+    want = [(f, n, *typed(fields)) for f, n, line in lines
+            for kind, fields in [classify(line, dialect)] if kind == "data"]
+    assert_same_rows([tuple(r) for r in parse_extract_lines(df, dialect).collect()], want)

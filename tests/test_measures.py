@@ -61,3 +61,22 @@ def test_min_flights_leaves_small_groups_unranked(spark, odd_dir):
     assert got and all(r.num_flights >= 20 for r in got)
     every = routes.origin_top_carriers(spark, odd_dir).collect()
     assert any(r.num_flights < 20 for r in every)
+
+
+@pytest.mark.parametrize("q", [0.0, 0.5, 0.95, 1.0])
+def test_histogram_percentile_matches_numpy(spark, q):
+    import random
+
+    from tarmac.operators.percentiles import exact_percentile
+
+    rng = random.Random(5)
+    groups = {g: [rng.randint(-60, 200) for _ in range(rng.randint(1, 50))] for g in range(300)}
+    rows = [(g, v) for g, values in groups.items() for v in values]
+    df = spark.createDataFrame(rows, "g int, d long")
+    got = {r.g: (r.num_flights, r.p, r.late_share)
+           for r in exact_percentile(df, ["g"], "d", q, late_threshold=15).collect()}
+    for g, values in groups.items():
+        n, p, late = got[g]
+        assert n == len(values)
+        assert p == pytest.approx(float(np.percentile(values, q * 100, method="linear")))
+        assert late == pytest.approx(float(np.mean(np.array(values) >= 15)))

@@ -19,6 +19,9 @@ Layout:
   returning a DataFrame.
 * ``streaming``  Structured Streaming versions of the ingest and the running
   statistics.
+
+``python -m tarmac list`` lists the jobs and ``python -m tarmac JOB DATA_DIR``
+runs one.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

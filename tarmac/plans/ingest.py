@@ -14,7 +14,7 @@ from tarmac.plans.airports import named_top_airports
 from tarmac.session import run_dir
 from tarmac.sources import exchange, store
 from tarmac.sources.codes import airline_names
-from tarmac.sources.extracts import parse_extract_lines
+from tarmac.sources.extracts import parse_extract_lines, read_extract_files
 from tarmac.sources.flight_table import load_extracts, read_quarantine, append_lines
 from tarmac.sources.tables import flights as read_flights, read_table
 
@@ -31,6 +31,17 @@ def flight_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_extracts(spark, _lines(spark, data_dir), table)
 
 
+def load_extract_files(spark: SparkSession, csv_dir: str, dialect: str = "backslash") -> DataFrame:
+    """Load the raw monthly CSV extract files under ``csv_dir`` into a new flight table.
+
+    Each file is read with exact line numbers, then parsed, given ids,
+    quarantined and written like :func:`flight_extract_load`; the flight
+    table is returned, read back.
+    """
+    table = run_dir(spark, "flight_table")
+    return load_extracts(spark, read_extract_files(spark, csv_dir), table, dialect)
+
+
 def flight_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed or junk extract lines with their reason, as stored by the load."""
     table = run_dir(spark, "flight_table")

@@ -1,11 +1,69 @@
-"""The airport master (versioned airports) and the carrier decode."""
+"""The airport master (versioned airports) and the carrier decode.
+
+Both come as tables; :func:`read_airport_master` and :func:`read_carrier_decode`
+read the raw CSV files of the same data (Excel quoting, a header line) into
+those tables, with the file's line numbers for last-line-wins.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.columns import integer_text
 from tarmac.operators.maintenance import latest_per_key
+from tarmac.sources.extracts import read_extract_files
+from tarmac.sources.tables import AIRPORT_SCHEMA, CARRIER_SCHEMA
+
+# 0-based positions of the airport master file's fields; positions 15-23 hold
+# coordinates, which no job uses. The file has 28 fields in all.
+AIRPORT_FILE_POSITIONS = {
+    "airport_seq_id": 0, "airport_id": 1, "airport_code": 2, "airport_name": 3,
+    "airport_city_name": 4, "airport_wac": 5, "country_name": 6, "country_iso": 7,
+    "state_name": 8, "state_code": 9, "state_fips": 10, "city_market_id": 11,
+    "city_market_name": 12, "city_name_full": 13, "city_market_wac": 14,
+    "start_date": 24, "thru_date": 25, "is_closed": 26, "is_latest": 27,
+}
+AIRPORT_FILE_FIELDS = 28
+# The carrier decode file holds the carrier columns in table order, 13 fields.
+CARRIER_FILE_POSITIONS = {f.name: i for i, f in enumerate(CARRIER_SCHEMA.fields) if f.name != "line_no"}
+CARRIER_FILE_FIELDS = 13
+
+
+def _typed(field: Column, kind: str) -> Column:
+    if kind == "int":
+        return integer_text(field)
+    if kind == "date":
+        return F.when(field.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(field, "yyyy-MM-dd"))
+    if kind == "boolean":
+        # A flag is false only for the text 0.
+        return ~field.eqNullSafe(F.lit("0"))
+    return field
+
+
+def _read_master_file(spark: SparkSession, path: str, schema, positions: dict, width: int,
+                      key: str) -> DataFrame:
+    lines = read_extract_files(spark, path)
+    ddl = ", ".join(f"f{i} STRING" for i in range(width))
+    rows = lines.select("line_no", F.from_csv(F.col("line"), ddl, {"escape": '"'}).alias("r"))
+    kinds = {f.name: f.dataType.typeName() for f in schema.fields}
+    kinds = {n: ("int" if k == "integer" else k) for n, k in kinds.items()}
+    typed = rows.select(*[_typed(F.col(f"r.f{positions[name]}"), kinds[name]).alias(name)
+                          for name in positions], "line_no")
+    # The header and any line without a numeric key are not records.
+    return typed.where(F.col(key).isNotNull()).select(*[f.name for f in schema.fields])
+
+
+def read_airport_master(spark: SparkSession, path: str) -> DataFrame:
+    """Airport master lines from the raw CSV file(s) under ``path``, as the airports table."""
+    return _read_master_file(spark, path, AIRPORT_SCHEMA, AIRPORT_FILE_POSITIONS,
+                             AIRPORT_FILE_FIELDS, "airport_seq_id")
+
+
+def read_carrier_decode(spark: SparkSession, path: str) -> DataFrame:
+    """Carrier decode lines from the raw CSV file(s) under ``path``, as the carriers table."""
+    return _read_master_file(spark, path, CARRIER_SCHEMA, CARRIER_FILE_POSITIONS,
+                             CARRIER_FILE_FIELDS, "airline_id")
 
 
 def airport_versions(airports: DataFrame) -> DataFrame:

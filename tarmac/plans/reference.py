@@ -9,7 +9,9 @@ from tarmac.operators.lookups import with_airport_codes
 from tarmac.operators.maintenance import delete_by_keys, upsert
 from tarmac.session import run_dir
 from tarmac.sources import codes, store
-from tarmac.sources.master import airport_versions, carrier_decode, latest_airports
+from tarmac.sources.master import (
+    airport_versions, carrier_decode, latest_airports, read_airport_master, read_carrier_decode,
+)
 from tarmac.sources.tables import AIRPORT_SCHEMA, flights as read_flights, read_table
 
 AIRPORT_TABLE_COLUMNS = [f.name for f in AIRPORT_SCHEMA.fields if f.name != "line_no"]
@@ -70,6 +72,20 @@ def airport_master_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*AIRPORT_TABLE_COLUMNS)
 
 
+def load_airport_master_file(spark: SparkSession, path: str) -> DataFrame:
+    """The keyed airport table loaded from the raw airport master CSV file(s) under ``path``."""
+    table = run_dir(spark, "airport_table") + "/snapshot"
+    return load_airport_table(spark, read_airport_master(spark, path), table).select(
+        *AIRPORT_TABLE_COLUMNS)
+
+
+def load_carrier_decode_file(spark: SparkSession, path: str) -> DataFrame:
+    """The keyed carrier table loaded from the raw carrier decode CSV file(s) under ``path``."""
+    table = run_dir(spark, "carrier_table") + "/snapshot"
+    store.write_table(carrier_decode(read_carrier_decode(spark, path)), table)
+    return spark.read.parquet(table)
+
+
 def carrier_decode_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed carrier table: one row per airline, its last decode line."""
     path = run_dir(spark, "carrier_table") + "/snapshot"

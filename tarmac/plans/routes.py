@@ -153,7 +153,7 @@ def _code_key(spark: SparkSession, code: str) -> DataFrame:
 
 
 def origin_carriers_by_code(spark: SparkSession, data_dir: str, code: str | None = None,
-                            n: int = 10) -> DataFrame:
+                            n: int = 10, metric: str = "score", min_flights: int = 1) -> DataFrame:
     """The per-airport carrier ranking for a three-letter airport code.
 
     The code is trimmed and matched without regard to case against current
@@ -165,9 +165,9 @@ def origin_carriers_by_code(spark: SparkSession, data_dir: str, code: str | None
         .select(F.col("airport_id").alias("origin_airport_id"), "airport_code").distinct()
     flights = read_flights(spark, data_dir).join(
         airports.select("origin_airport_id"), on="origin_airport_id", how="left_semi")
-    ranked = origin_carrier_ranking(flights, n)
+    ranked = origin_carrier_ranking(flights, n, metric, min_flights)
     return ranked.join(airports, on="origin_airport_id").select(
-        "airport_code", "origin_airport_id", "rank", "airline_id", *RANKED)
+        "airport_code", "origin_airport_id", "rank", "airline_id", *RANKED, *measure_columns(metric))
 
 
 def _busiest_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +178,8 @@ def _busiest_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_top_carriers_by_codes(spark: SparkSession, data_dir: str,
                                 origin_code: str | None = None,
-                                dest_code: str | None = None, n: int = 10) -> DataFrame:
+                                dest_code: str | None = None, n: int = 10,
+                                metric: str = "score", min_flights: int = 1) -> DataFrame:
     """The per-route carrier ranking for two airport codes (several ids may match).
 
     Without codes, the current codes of the busiest route's airports are used.
@@ -201,7 +202,7 @@ def route_top_carriers_by_codes(spark: SparkSession, data_dir: str,
     flights = (read_flights(spark, data_dir)
                .join(origins, on="origin_airport_id", how="left_semi")
                .join(dests, on="dest_airport_id", how="left_semi"))
-    return route_carrier_ranking(flights, n)
+    return route_carrier_ranking(flights, n, metric, min_flights)
 
 
 def route_carrier_flights(spark: SparkSession, data_dir: str, origin_airport_id: int | None = None,

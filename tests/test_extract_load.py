@@ -259,3 +259,12 @@ def test_random_lines_agree_with_brute_force(spark, dialect):
     want = [(f, n, *typed(fields)) for f, n, line in lines
             for kind, fields in [classify(line, dialect)] if kind == "data"]
     assert_same_rows([tuple(r) for r in parse_extract_lines(df, dialect).collect()], want)
+
+
+def test_load_in_excel_quoting(spark, scratch_dir):
+    from tarmac.sources.flight_table import load_extracts, read_flight_table
+
+    df = spark.createDataFrame(EXCEL_LINES, EXTRACT_LINE_SCHEMA)
+    load_extracts(spark, df, f"{scratch_dir}/table", dialect="excel")
+    got = {r.line_no: r.tail_number for r in read_flight_table(spark, f"{scratch_dir}/table").collect()}
+    assert got[1] == 'N1"52' and got[2] == "N1\\52"

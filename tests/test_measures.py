@@ -80,3 +80,16 @@ def test_histogram_percentile_matches_numpy(spark, q):
         assert n == len(values)
         assert p == pytest.approx(float(np.percentile(values, q * 100, method="linear")))
         assert late == pytest.approx(float(np.mean(np.array(values) >= 15)))
+
+
+def test_code_lookups_take_the_ranking_options(spark, odd_dir):
+    by_code = routes.origin_carriers_by_code(spark, odd_dir, metric="p95", min_flights=5).collect()
+    assert by_code and all(r.num_flights >= 5 and r.p95_delay is not None for r in by_code)
+    ranks = {}
+    for r in by_code:
+        ranks.setdefault(r.origin_airport_id, []).append((r.rank, r.p95_delay, r.airline_id))
+    for rows in ranks.values():
+        ordered = sorted(rows)
+        assert [(p, a) for _, p, a in ordered] == sorted((p, a) for _, p, a in rows)
+    by_route = routes.route_top_carriers_by_codes(spark, odd_dir, metric="mean").collect()
+    assert by_route

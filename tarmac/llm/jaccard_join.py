@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.storage import documents, new_folder, stored
+from tarmac.llm.storage import discard, documents, new_folder, stored
 from tarmac.llm.words import mix, sequence_hashes, text_blocks, word_hashes, word_spans
 
 #: Words in a shingle.
@@ -53,6 +53,11 @@ def _signature(grams: np.ndarray) -> int:
     return int((mix(grams + np.uint64(1)).sum(dtype=np.uint64) + np.uint64(len(grams))).view(np.int64))
 
 
+def _sketch(grams: np.ndarray) -> bytes:
+    """1,024 bits, each telling whether an odd number of the set's members fall into its range."""
+    return np.packbits(np.bincount((grams >> np.uint64(54)).astype(np.int64), minlength=1024) & 1).tobytes()
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per text with the size and signature of its set, and rows with locally frequent shingles."""
     held, rows = [], 0
@@ -62,13 +67,15 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = counts >= max(2, FREQUENT / 2 * rows)
         grams, counts = grams[common].view(np.int64), counts[common]
         none = pa.nulls(len(grams), pa.int64())
-        return pa.RecordBatch.from_arrays([none, none, none, none, pa.array(grams), pa.array(counts)], names=_DESCRIBED)
+        return pa.RecordBatch.from_arrays([none, none, none, none, pa.nulls(len(grams), pa.binary()), pa.array(grams),
+                                           pa.array(counts)], names=_DESCRIBED)
 
     for batch in batches:
         sets = list(shingle_sets(batch.column("text")))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_hash"), pa.array([_signature(s) for s in sets], pa.int64()),
-             pa.array([len(s) for s in sets], pa.int64()), *[pa.nulls(len(sets), pa.int64())] * 2], names=_DESCRIBED)
+             pa.array([len(s) for s in sets], pa.int64()), pa.array([_sketch(s) for s in sets], pa.binary()),
+             *[pa.nulls(len(sets), pa.int64())] * 2], names=_DESCRIBED)
         held, rows = [*held, *sets], rows + len(sets)
         if sum(map(len, held)) > 8_000_000:
             yield frequent()
@@ -77,7 +84,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield frequent()
 
 
-_DESCRIBED = ["doc_id", "text_hash", "set_id", "n", "gram", "texts"]
+_DESCRIBED = ["doc_id", "text_hash", "set_id", "n", "sketch", "gram", "texts"]
 
 
 def _prefixes(frequent: np.ndarray):
@@ -121,19 +128,10 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _enough_overlap(x: np.ndarray, y: np.ndarray) -> bool:
     """Whether two sorted sets overlap by 80 % of their union."""
-    # Suffix filter: counting how both sets spread over ranges bounds what they can share.
-    cuts = y[np.arange(1, 8) * len(y) // 8]
-    if 9 * np.minimum(*_ranges(x, y, cuts)).sum() < 4 * (len(x) + len(y)):
-        return False
     common = len(np.intersect1d(x, y, assume_unique=True))
     return 100 * common >= 80 * (len(x) + len(y) - common)
 
 
-def _ranges(x: np.ndarray, y: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many members of each set fall between the cuts."""
-    return tuple(np.diff(np.concatenate([[0], np.searchsorted(s, cuts), [len(s)]])) for s in (x, y))
-
-
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = [_enough_overlap(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))
@@ -141,10 +139,28 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a, b``) of set ids whose sets overlap enough."""
-    return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-            .select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long"))
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The suffix filter: every odd-even difference between two sketches is a member only one set has."""
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, 16) for c in ("x", "y"))
+        apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+        yield batch.select(["a", "b"]).filter(pa.array(9 * apart <= np.asarray(batch.column("size")), pa.bool_()))
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """The pairs (``a, b``) of set ids whose sets overlap enough; only sets of possible pairs are made."""
+    sketches = texts.dropDuplicates(["set_id"]).select("set_id", "n", "sketch")
+    pairs = (pairs.join(sketches.toDF("a", "n", "x"), "a").join(sketches.toDF("b", "m", "y"), "b")
+             .select("a", "b", "x", "y", F.expr("n + m").alias("size")).mapInArrow(_possible, "a long, b long"))
+    pairs = stored(pairs, folder, f"{name}-pairs")
+    members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    chosen = (texts.join(members, "set_id", "left_semi").groupBy("set_id")
+              .agg(F.min(F.struct("doc_id", "text_hash")).alias("text")).select("set_id", "text.*"))
+    same = (F.col("d.text_hash") == F.col("c.text_hash")) & F.col("d.doc_id").eqNullSafe(F.col("c.doc_id"))
+    sets = stored(rows.alias("d").join(chosen.alias("c"), same).select("c.set_id", "d.text")
+                  .mapInArrow(_sets, "set_id long, grams binary").dropDuplicates(["set_id"]), folder, f"{name}-sets")
+    return stored(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+                  .select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long"), folder, f"{name}-links")
 
 
 def near_duplicates(df: DataFrame, folder: str, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -157,8 +173,8 @@ def near_duplicates(df: DataFrame, folder: str, *, key: str = "doc_id", text: st
     """
     rows = df.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"),
                      F.xxhash64(text).alias("text_hash"))
-    described = stored(rows.mapInArrow(_describe, ", ".join(f"{c} long" for c in _DESCRIBED)), folder, "described")
-    texts = described.where("texts IS NULL").drop("gram", "texts")
+    described = stored(rows.mapInArrow(_describe, ", ".join(f"{c} {'binary' if c == 'sketch' else 'long'}" for c in _DESCRIBED)), folder, "described")
+    texts = described.where("texts IS NULL").drop("gram", "texts")  # one row per document
     total = texts.count()
     frequent = (described.where("texts IS NOT NULL").groupBy("gram").agg(F.sum("texts").alias("texts"))
                 .where(F.col("texts") >= FREQUENT / 2 * total).orderBy("texts", "gram").select("gram").toPandas())
@@ -170,11 +186,7 @@ def near_duplicates(df: DataFrame, folder: str, *, key: str = "doc_id", text: st
               .where("low < high").select("gram"))
     shared = stored(prefixes.join(shared, "gram").dropDuplicates(["gram", "set_id"]), folder, "shared")
 
-    involved = texts.join(shared.select("set_id").distinct(), "set_id", "left_semi")
-    chosen = involved.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("text")).select("set_id", "text.*")
-    same = (F.col("d.text_hash") == F.col("c.text_hash")) & F.col("d.doc_id").eqNullSafe(F.col("c.doc_id"))
-    sets = stored(rows.alias("d").join(chosen.alias("c"), same).select("c.set_id", "d.text")
-                  .mapInArrow(_sets, "set_id long, grams binary").dropDuplicates(["set_id"]), folder, "sets")
+    discard(df.sparkSession, folder, "prefixes")
 
     # First each set with the leader it shares most prefix shingles with.
     leaders = shared.groupBy("gram").agg(F.min(F.struct("set_id", "n")).alias("leader"))
@@ -182,7 +194,7 @@ def near_duplicates(df: DataFrame, folder: str, *, key: str = "doc_id", text: st
              .groupBy("set_id", F.col("leader.set_id").alias("leader")).count()
              .groupBy("set_id").agg(F.max(F.struct("count", "leader")).alias("best"))
              .select(F.col("set_id").alias("a"), F.col("best.leader").alias("b")))
-    links = stored(_linked(pairs, sets), folder, "leader-links")
+    links = _linked(pairs, texts, rows, folder, "leader")
     groups = connected_components(links, f"{folder}/leaders")
 
     # Then whatever shares a prefix shingle but isn't connected yet.
@@ -196,7 +208,7 @@ def near_duplicates(df: DataFrame, folder: str, *, key: str = "doc_id", text: st
     rest = (placed.where("component != main").alias("x").join(placed.alias("y"), "gram")
             .where("x.component != y.component AND " + _FITS)
             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
-    links = links.union(stored(_linked(rest, sets), folder, "other-links"))
+    links = links.union(_linked(rest, texts, rows, folder, "other"))
     groups = connected_components(links, f"{folder}/all")
 
     named = (texts.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")

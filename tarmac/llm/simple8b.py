@@ -20,8 +20,8 @@ _BITS_OF = np.array([60, *BITS, 60], np.uint64)
 
 
 def _bit_lengths(values: np.ndarray) -> np.ndarray:
-    limits = np.uint64(1) << np.arange(64, dtype=np.uint64)
-    return np.searchsorted(limits, values, "right").astype(np.int8)
+    # The exponent of the nearest double; above 2**53 it may be one too many, which only costs room.
+    return np.maximum((values.astype(np.float64).view(np.int64) >> 52) - 1022, 0).astype(np.int8)
 
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,12 +42,14 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for k in (2, 4, 8, 16, 32):
         half = widest[k // 2]
         widest[k] = np.maximum(half, np.append(half[k // 2:], np.zeros(k // 2, np.int8)))
+    # Where a count doesn't fit, no larger one does, so fewer places are left each time.
+    fits = np.arange(blocks * (BLOCK + 60) - 60)
     for number in range(len(COUNTS), 0, -1):
         count = int(COUNTS[number - 1])
         k = 1 << (count.bit_length() - 1)
-        ahead = widest[k][count - k:]
-        both = np.maximum(widest[k][:len(ahead)], ahead)
-        selector[:len(ahead)][both <= BITS[number - 1]] = number
+        both = np.maximum(widest[k][fits], widest[k][fits + count - k])
+        fits = fits[both <= BITS[number - 1]]
+        selector[fits] = number
     size = np.full(blocks, BLOCK)
     size[-1] = len(values) - (blocks - 1) * BLOCK
     # Follow the words of all blocks side by side.

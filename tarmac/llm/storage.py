@@ -34,6 +34,12 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, folder: str, name: str) -> None:
+    """Delete a table that ``stored`` wrote in this run, once nothing reads it any more."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def new_folder(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of ``job`` in the shared folder."""
     return run_dir(spark, f"llm/{job}")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.storage import documents, new_folder, stored
+from tarmac.llm.storage import discard, documents, new_folder, stored
 from tarmac.llm.suffix_array import DEPTH, share_prefix, sort_suffixes
 from tarmac.llm.words import _BYTE_VALUE, mix, text_blocks
 
@@ -114,6 +114,9 @@ def _slices(hot: np.ndarray):
 def repeated_windows(rows: pd.DataFrame) -> pd.DataFrame:
     """Runs of windows in some slices that also occur earlier: ``doc, tie, begin, end`` in bytes."""
     rows = rows.sort_values(["doc", "tie", "begin"])
+    copy = rows.duplicated(["anchor", "body"])  # whole slices seen before needn't be sorted
+    copies, rows = rows.loc[copy, ["doc", "tie", "begin", "windows"]].astype("int64"), rows[~copy]
+    copies["end"] = copies["begin"] + copies.pop("windows") + LENGTH - 1
     sizes = rows["body"].str.len().to_numpy(np.int64)
     base = np.cumsum(sizes + DEPTH) - sizes - DEPTH
     text = np.frombuffer(b"".join(b + bytes(DEPTH) for b in rows["body"]), np.uint8)
@@ -129,8 +132,9 @@ def repeated_windows(rows: pd.DataFrame) -> pd.DataFrame:
     at = repeats - base[row] + rows["begin"].to_numpy(np.int64)[row]
     new = np.flatnonzero(np.append(True, (np.diff(repeats) != 1) | (np.diff(row) != 0))[:len(repeats)])
     last = np.append(new[1:], len(repeats)) - 1 if len(new) else new
-    return pd.DataFrame({"doc": rows["doc"].to_numpy()[row[new]], "tie": rows["tie"].to_numpy()[row[new]],
-                         "begin": at[new], "end": at[last] + LENGTH})
+    found = pd.DataFrame({"doc": rows["doc"].to_numpy()[row[new]], "tie": rows["tie"].to_numpy()[row[new]],
+                          "begin": at[new], "end": at[last] + LENGTH})
+    return pd.concat([found, copies])
 
 
 def _find_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,6 +191,7 @@ def remove_repeats(df: DataFrame, folder: str, *, key: str = "doc_id", text: str
     pieces = stored(rows.mapInArrow(_anchor_rows, "doc long, tie long, begin int, anchor long"), folder, "anchors")
     shared = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
     pieces = stored(pieces.join(shared, "anchor").join(copies, ["doc", "tie"], "left_anti"), folder, "shared")
+    discard(df.sparkSession, folder, "anchors")
     counts = stored(pieces.groupBy("anchor").count().where("count > 1"), folder, "counts")
     hot = counts.where(F.col("count") > HOT_ANCHOR).select("anchor").toPandas()["anchor"]  # few by their size
     begins = pieces.join(counts, "anchor").groupBy("doc", "tie").agg(F.collect_set("begin").alias("begins"))

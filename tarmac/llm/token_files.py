@@ -30,7 +30,7 @@ FORMAT = 0x31423853
 _TAIL = 5 * 8
 _NULL_ID = -2 ** 63  # stands for a null doc_id in a file
 #: Blocks coded or decoded at a time.
-_GROUP = 512
+_GROUP = 128
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -158,7 +158,9 @@ def read_summary(files: DataFrame) -> DataFrame:
                         rows = []
                 yield _summary(rows)
 
-    return (placed.select("file", "start").repartition("file")
+    # A fixed number of partitions keeps Spark from merging these few rows into one task.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (placed.select("file", "start").repartition(tasks, "file")
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 

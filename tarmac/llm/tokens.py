@@ -7,23 +7,29 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces remembered by one worker, which bounds its memory.
-MAX_PIECES = 400_000
+#: Pieces one worker remembers at most, which bounds its memory.
+MAX_PIECES = 1_000_000
 
 # A byte-level BPE pre-tokenizer always cuts before a single space between two other
 # characters, so what lies between such cuts can be encoded alone.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-_IRREGULAR = re.compile(r"\s |^ | \s| $")
+_ODD_SPACE = re.compile(r"[^\S \n]")
+# It also cuts between a letter and these marks, and around a single line break.
+_FINER_CUT = re.compile(r"(?<=[^\W\d_])(?=[.,!|;:])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
 
 class CachedTokenizer:
-    """Encodes texts from a cache of pieces; one instance per worker process and vocabulary."""
+    """Encodes texts from a cache of pieces; one instance per worker process and vocabulary.
+
+    When the cache is full, the pieces not used since it was last half full are forgotten.
+    """
 
     _loaded: dict[str, CachedTokenizer] = {}
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.pieces: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, vocabulary: str) -> CachedTokenizer:
@@ -34,21 +40,36 @@ class CachedTokenizer:
     @staticmethod
     def split(text: str) -> list[str]:
         """Pieces that joined give the text, and encoded one by one give its ids."""
-        if _IRREGULAR.search(text):
+        if ("  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " "
+                or _ODD_SPACE.search(text)):
             return _CUT.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + x for x in rest]]
+        return text.replace(" ", "\0 ").split("\0") if "\0" not in text else _CUT.split(text)
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Put the ids of every piece into the cache."""
+        recent, older = self.recent, self.older
+        unknown = []
+        for piece in pieces - recent.keys():
+            if piece in older:
+                recent[piece] = older[piece]
+            else:
+                unknown.append(piece)
+        for piece, coded in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+            recent[piece] = np.array(coded.ids, np.uint32).tobytes()
 
-    def encode(self, texts: list[str], group: int = 256) -> list[np.ndarray]:
+    def encode(self, texts: list[str], group: int = 512) -> list[np.ndarray]:
         """The ids of every text, without special tokens."""
         out = []
         for at in range(0, len(texts), group):
             split = [self.split(t) for t in texts[at:at + group]]
-            if len(self.pieces) > MAX_PIECES:
-                self.pieces.clear()
-            new = list({p for pieces in split for p in pieces} - self.pieces.keys())
-            for piece, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.pieces[piece] = np.array(coded.ids, np.uint32).tobytes()
-            find = self.pieces.__getitem__
+            if len(self.recent) > MAX_PIECES // 2:
+                self.recent, self.older = {}, self.recent
+            recent = self.recent
+            finer = {p: _FINER_CUT.split(p) for p in set().union(*split) - recent.keys()}
+            self._learn({part for parts in finer.values() for part in parts})
+            for piece, parts in finer.items():
+                if len(parts) > 1:
+                    recent[piece] = b"".join([recent[part] for part in parts])
+            find = recent.__getitem__
             out += [np.frombuffer(b"".join(map(find, pieces)), np.uint32) for pieces in split]
         return out

@@ -117,13 +117,18 @@ def _prefixes(frequent: np.ndarray):
     return emit
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress whole texts, which are far smaller on their way than their sets of hashes."""
+    codec = pa.Codec("zstd")
     for batch in batches:
-        for first in range(0, len(batch), 1000):
-            part = batch.slice(first, 1000)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("set_id"), pa.array([s.tobytes() for s in shingle_sets(part.column("text"))], pa.binary())],
-                names=["set_id", "grams"])
+        bodies = [(t or "").encode() for t in batch.column("text").to_pylist()]
+        packed = [len(b).to_bytes(8, "little") + codec.compress(b, asbytes=True) for b in bodies]
+        yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(packed, pa.binary())], names=["set_id", "packed"])
+
+
+def _unpacked_set(packed: bytes) -> np.ndarray:
+    body = pa.Codec("zstd").decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True)
+    return next(shingle_sets(pa.array([body], pa.binary()).cast(pa.string())))
 
 
 def _enough_overlap(x: np.ndarray, y: np.ndarray) -> bool:
@@ -133,9 +138,14 @@ def _enough_overlap(x: np.ndarray, y: np.ndarray) -> bool:
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    last, theirs = None, None
     for batch in batches:
-        linked = [_enough_overlap(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))
-                  for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
+        linked = []
+        for x, y in zip(batch.column("x"), batch.column("y")):
+            y = y.as_py()
+            if y != last:  # pairs come ordered by their second text
+                last, theirs = y, _unpacked_set(y)
+            linked.append(_enough_overlap(_unpacked_set(x.as_py()), theirs))
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
@@ -148,7 +158,7 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """The pairs (``a, b``) of set ids whose sets overlap enough; only sets of possible pairs are made."""
+    """The pairs (``a, b``) of set ids whose sets overlap enough; only texts of possible pairs are fetched."""
     sketches = texts.dropDuplicates(["set_id"]).select("set_id", "n", "sketch")
     pairs = (pairs.join(sketches.toDF("a", "n", "x"), "a").join(sketches.toDF("b", "m", "y"), "b")
              .select("a", "b", "x", "y", F.expr("n + m").alias("size")).mapInArrow(_possible, "a long, b long"))
@@ -157,10 +167,13 @@ def _linked(pairs: DataFrame, texts: DataFrame, rows: DataFrame, folder: str, na
     chosen = (texts.join(members, "set_id", "left_semi").groupBy("set_id")
               .agg(F.min(F.struct("doc_id", "text_hash")).alias("text")).select("set_id", "text.*"))
     same = (F.col("d.text_hash") == F.col("c.text_hash")) & F.col("d.doc_id").eqNullSafe(F.col("c.doc_id"))
-    sets = stored(rows.alias("d").join(chosen.alias("c"), same).select("c.set_id", "d.text")
-                  .mapInArrow(_sets, "set_id long, grams binary").dropDuplicates(["set_id"]), folder, f"{name}-sets")
-    return stored(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-                  .select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long"), folder, f"{name}-links")
+    bodies = stored(rows.alias("d").join(chosen.alias("c"), same).select("c.set_id", "d.text")
+                    .mapInArrow(_packed, "set_id long, packed binary").dropDuplicates(["set_id"]), folder, f"{name}-texts")
+    seconds = bodies.join(pairs.select(F.col("b").alias("set_id")).distinct(), "set_id", "left_semi")
+    links = stored(pairs.join(bodies.toDF("a", "x"), "a").join(seconds.toDF("b", "y"), "b")
+                   .select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long"), folder, f"{name}-links")
+    discard(texts.sparkSession, folder, f"{name}-texts")
+    return links
 
 
 def near_duplicates(df: DataFrame, folder: str, *, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -9,8 +9,9 @@ the rest (suffix filter) leave room for enough common shingles. Each remaining
 pair is verified once on the full sets.
 
 Large groups of similar texts are never expanded into all their pairs: each text
-is first compared with one leader, and later only with texts that its links so
-far don't reach. No link between different groups is missed by that.
+is first compared with one leader, a few times with different leaders, and then only
+with texts that its links so far don't reach. No link between different groups is
+missed by that.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ from tarmac.llm.words import mix, sequence_hashes, text_blocks, word_hashes, wor
 SHINGLE = 5
 #: Shingles in more than this share of the documents count as frequent and sort last.
 #: It bounds their number, and so the list that is sent to every task.
-FREQUENT = 0.005
+FREQUENT = 0.001
+#: How often each text is compared with one leader before the remaining pairs are listed.
+LEADER_ROUNDS = 3
 
 _FITS = ("5 * least(x.n, y.n) >= 4 * greatest(x.n, y.n) "  # length filter
          "AND 9 * (1 + least(x.n - x.place, y.n - y.place)) >= 4 * (x.n + y.n)")  # positional filter
@@ -176,6 +179,14 @@ def _linked(pairs: DataFrame, texts: DataFrame, rows: DataFrame, folder: str, na
     return links
 
 
+def _placed(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Prefix rows with the ``component`` that each set belongs to so far, at first its own."""
+    if groups is None:
+        return shared.withColumn("component", F.col("set_id"))
+    return (shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .withColumn("component", F.coalesce("component", "set_id")))
+
+
 def near_duplicates(df: DataFrame, folder: str, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group the texts of ``df`` by links; returns ``key, n_shingles, component_id``.
 
@@ -201,18 +212,23 @@ def near_duplicates(df: DataFrame, folder: str, *, key: str = "doc_id", text: st
 
     discard(df.sparkSession, folder, "prefixes")
 
-    # First each set with the leader it shares most prefix shingles with.
-    leaders = shared.groupBy("gram").agg(F.min(F.struct("set_id", "n")).alias("leader"))
-    pairs = (shared.join(leaders, "gram").where("set_id != leader.set_id AND 5 * least(n, leader.n) >= 4 * greatest(n, leader.n)")
-             .groupBy("set_id", F.col("leader.set_id").alias("leader")).count()
-             .groupBy("set_id").agg(F.max(F.struct("count", "leader")).alias("best"))
-             .select(F.col("set_id").alias("a"), F.col("best.leader").alias("b")))
-    links = _linked(pairs, texts, rows, folder, "leader")
-    groups = connected_components(links, f"{folder}/leaders")
+    # First each set with the leader it shares most prefix shingles with, among those not reached yet.
+    links = groups = None
+    for number in range(LEADER_ROUNDS):
+        placed = _placed(shared, groups)
+        leaders = placed.groupBy("gram").agg(
+            F.min(F.struct(F.xxhash64("set_id", F.lit(number)), "set_id", "n", "component")).alias("leader"))
+        pairs = (placed.join(leaders, "gram")
+                 .where("component != leader.component AND 5 * least(n, leader.n) >= 4 * greatest(n, leader.n)")
+                 .groupBy("set_id", F.col("leader.set_id").alias("leader")).count()
+                 .groupBy("set_id").agg(F.max(F.struct("count", "leader")).alias("best"))
+                 .select(F.col("set_id").alias("a"), F.col("best.leader").alias("b")))
+        found = _linked(pairs, texts, rows, folder, f"leader-{number}")
+        links = found if groups is None else groups.toDF("a", "b").union(found)
+        groups = connected_components(links, f"{folder}/leaders-{number}")
 
     # Then whatever shares a prefix shingle but isn't connected yet.
-    placed = (shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")))
+    placed = _placed(shared, groups)
     mixed = (placed.groupBy("gram", "component").count()
              .groupBy("gram").agg(F.max(F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("groups"))
              .where("groups > 1").select("gram", F.col("main.component").alias("main")))
@@ -221,7 +237,7 @@ def near_duplicates(df: DataFrame, folder: str, *, key: str = "doc_id", text: st
     rest = (placed.where("component != main").alias("x").join(placed.alias("y"), "gram")
             .where("x.component != y.component AND " + _FITS)
             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
-    links = links.union(_linked(rest, texts, rows, folder, "other"))
+    links = groups.toDF("a", "b").union(_linked(rest, texts, rows, folder, "other"))
     groups = connected_components(links, f"{folder}/all")
 
     named = (texts.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")

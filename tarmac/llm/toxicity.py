@@ -49,14 +49,17 @@ class FtrlProximal:
     """Logistic regression on sets of active coordinates."""
 
     def __init__(self, coordinates: int, alpha: float = 0.5, beta: float = 1.0, l1: float = 3.0, l2: float = 0.01):
-        self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
+        self.alpha, self.beta, self.l2 = alpha, beta, l2
+        self.l1 = np.full(coordinates, l1)
+        self.l1[0] = 0  # the constant term: without telling features a text is as toxic as the average one
         self.z = np.zeros(coordinates)
         self.n = np.zeros(coordinates)
 
     def weights(self, at) -> np.ndarray:
         z, n = self.z[at], self.n[at]
-        shrunk = np.sign(z) * self.l1 - z
-        return np.where(np.abs(z) <= self.l1, 0.0, shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2))
+        l1 = self.l1[at]
+        shrunk = np.sign(z) * l1 - z
+        return np.where(np.abs(z) <= l1, 0.0, shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2))
 
     def learn(self, active: np.ndarray, label: int) -> None:
         """One step on an example whose ``active`` coordinates, all distinct, are 1."""

@@ -49,10 +49,10 @@ def description_part(description: Column | str, index: int) -> Column:
 def departure_hour(crs_dep_time: Column | str) -> Column:
     """Scheduled departure hour 0-23 from ``hhmm`` text; ``2400`` (midnight) is hour 0.
 
-    Null when the text is not a number.
+    Null when the text is not a time of day.
     """
     hhmm = _as_col(crs_dep_time).try_cast("int")
-    return (F.floor(hhmm / 100) % 24).cast("int")
+    return F.when(hhmm.between(0, 2400) & (hhmm % 100 < 60), F.floor(hhmm / 100) % 24).cast("int")
 
 
 def _as_col(col: Column | str) -> Column:

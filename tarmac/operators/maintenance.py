@@ -28,11 +28,11 @@ def latest_per_key(df: DataFrame, keys: list[str] | str, order_by: str = "line_n
 
 def upsert(table: DataFrame, changes: DataFrame, keys: list[str] | str,
            order_by: str = "line_no") -> DataFrame:
-    """Insert new keys and replace existing rows with the latest change per key."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    latest = latest_per_key(changes, keys, order_by)
-    kept = table.join(latest.select(*keys), on=keys, how="left_anti")
-    return kept.unionByName(latest.select(*table.columns))
+    """One row per key: the one with the greatest ``order_by`` in the table and the changes together.
+
+    An older change never replaces a newer row, so changes may be applied again in any order.
+    """
+    return latest_per_key(table.unionByName(changes.select(*table.columns)), keys, order_by).select(*table.columns)
 
 
 def find_by_keys(table: DataFrame, keys_df: DataFrame, keys: list[str] | str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.percentiles import delay_values, exact_percentile
-from tarmac.operators.rankings import top_n, top_n_per_group
+from tarmac.operators.rankings import rank_all, top_n, top_n_per_group
 from tarmac.operators.stats import scored_delay_stats, with_delay_score
 
 METRICS = ("score", "mean", "p95", "late_share")
@@ -53,9 +53,9 @@ def best_by(measures: DataFrame, item: str, metric: str = "score") -> list:
     return [F.col(check_metric(metric)).asc(), F.col(item).asc()]
 
 
-def rank_groups(measures: DataFrame, item: str, n: int, metric: str = "score",
+def rank_groups(measures: DataFrame, item: str, n: int | None, metric: str = "score",
                 within: list[str] | None = None, min_flights: int = 1) -> DataFrame:
-    """The best ``n`` rows by ``metric`` (within each ``within`` group when given).
+    """The best ``n`` rows by ``metric`` (within each ``within`` group when given), or all if None.
 
     Rows with fewer than ``min_flights`` flights are not ranked: one flight
     has no deviation, so tiny groups would otherwise rank too well.
@@ -63,7 +63,10 @@ def rank_groups(measures: DataFrame, item: str, n: int, metric: str = "score",
     if min_flights > 1:
         measures = measures.where(F.col("num_flights") >= F.lit(min_flights))
     order = best_by(measures, item, metric)
-    ranked = top_n_per_group(measures, within, order, n) if within else top_n(measures, order, n)
+    if n is None:
+        ranked = rank_all(measures, order, within=within)
+    else:
+        ranked = top_n_per_group(measures, within, order, n) if within else top_n(measures, order, n)
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 

@@ -21,13 +21,14 @@ def top_n(df: DataFrame, order_by: list[Column], n: int, rank: str = "rank") ->
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order_by)))
 
 
-def rank_all(df: DataFrame, order_by: list[Column], rank: str = "rank") -> DataFrame:
-    """Number every row in ``order_by`` order (no gaps).
+def rank_all(df: DataFrame, order_by: list[Column], rank: str = "rank",
+             within: list[str] | None = None) -> DataFrame:
+    """Number every row in ``order_by`` order (no gaps), within each ``within`` group when given.
 
     Only for inputs bounded by a dimension (one row per airport or carrier):
     the numbering needs one ordered pass over all rows.
     """
-    return df.withColumn(rank, F.row_number().over(Window.orderBy(*order_by)))
+    return df.withColumn(rank, F.row_number().over(Window.partitionBy(*within or []).orderBy(*order_by)))
 
 
 def top_n_per_group(df: DataFrame, group: list[str], order_by: list[Column], n: int,

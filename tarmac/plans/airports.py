@@ -148,11 +148,11 @@ def departure_hour_delay_ranking(spark: SparkSession, data_dir: str) -> DataFram
     Per hour over completed flights with a departure delay: the summary,
     mean, score and the share leaving 15 or more minutes late. Rank 1 is the
     lowest score, ties by the earlier hour. Flights whose scheduled time is
-    not a number are left out.
+    not a time of day are left out.
     """
     flights = read_flights(spark, data_dir).withColumn("hour", departure_hour(F.col("crs_dep_time")))
     flights = flights.where(F.col("hour").isNotNull())
     measures = delay_measures(flights, ["hour"], delay="dep_delay", metric="late_share")
-    ranked = rank_groups(measures, "hour", 24, "score")
+    ranked = rank_groups(measures, "hour", None, "score")
     return ranked.select("hour", "rank", "num_flights", "delay_sum", "delay_sq_sum", "max_delay",
                          "mean_delay", "score", "late_share")

@@ -90,7 +90,7 @@ def weekday_arrival_ranking(spark: SparkSession, data_dir: str,
                             metric: str = "score") -> DataFrame:
     """The days of the week ranked by arrival delay ``metric`` (1 = best)."""
     measures = delay_measures(read_flights(spark, data_dir), ["day_of_week"], metric=metric)
-    ranked = rank_groups(measures, "day_of_week", 7, metric)
+    ranked = rank_groups(measures, "day_of_week", None, metric)
     return ranked.select("day_of_week", "rank", *SCORED, *measure_columns(metric))
 
 

@@ -255,11 +255,11 @@ def route_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     Hours are 0-23 (``2400`` is midnight, hour 0); ``rank`` orders the hours
     of a route by arrival score, best first, ties by the earlier hour, so a
     traveller can pick the best time of day to fly a given route. Flights
-    whose scheduled time is not a number are left out. The ranking window runs
+    whose scheduled time is not a time of day are left out. The ranking window runs
     per route over at most 24 rows.
     """
     flights = read_flights(spark, data_dir).withColumn("hour", departure_hour(F.col("crs_dep_time")))
     scored = scored_delay_stats(flights.where(F.col("hour").isNotNull()), [*ROUTE, "hour"])
-    ranked = rank_groups(scored, "hour", 24, "score", within=ROUTE)
+    ranked = rank_groups(scored, "hour", None, "score", within=ROUTE)
     return ranked.select(*ROUTE, "hour", "rank", "num_flights", "delay_sum", "delay_sq_sum",
                          "max_delay", "mean_delay", "score")

@@ -17,18 +17,26 @@ from tarmac.streaming import aggregates
 from tarmac.streaming.ingest import start_extract_ingest
 
 
+def _stream_path(data_dir: str, table: str) -> str:
+    """A path pattern that streams a table whether it is one file or a folder of files.
+
+    Spark refuses a plain path to a single file as a stream's source.
+    """
+    return f"{data_dir}/{table}.parque[t]"
+
+
 def streaming_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract lines ingested by a stream into a new flight table, read back."""
     base = run_dir(spark, "streaming_ingest")
-    query = start_extract_ingest(spark, data_dir, f"{base}/table", f"{base}/checkpoint",
-                                 file_glob="flight_csv_lines.parquet")
+    query = start_extract_ingest(spark, _stream_path(data_dir, "flight_csv_lines"), f"{base}/table",
+                                 f"{base}/checkpoint")
     query.awaitTermination()
     return read_flight_table(spark, f"{base}/table")
 
 
 def _run_snapshots(spark: SparkSession, data_dir: str, job: str, build) -> DataFrame:
     base = run_dir(spark, job)
-    state = build(aggregates.flight_stream(spark, data_dir, file_glob="flights.parquet"))
+    state = build(aggregates.flight_stream(spark, _stream_path(data_dir, "flights")))
     query = aggregates.start_snapshots(state, f"{base}/snapshots", f"{base}/checkpoint")
     query.awaitTermination()
     return aggregates.latest_snapshot(spark, f"{base}/snapshots")

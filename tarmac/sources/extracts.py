@@ -146,8 +146,12 @@ def classify_lines(lines: DataFrame, dialect: str = "backslash") -> DataFrame:
     return staged.withColumn("kind", kind)
 
 
+_DECIMAL = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
+
+
 def _delay(field: Column) -> Column:
-    return field.try_cast("double").try_cast("bigint")
+    # A cast alone would also take texts such as 5d or 0x10p0.
+    return F.when(field.rlike(_DECIMAL), field.try_cast("double").try_cast("bigint"))
 
 
 def _flag(field: Column) -> Column:

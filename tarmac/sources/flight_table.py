@@ -84,8 +84,10 @@ def append_lines(spark: SparkSession, lines: DataFrame, table: str, tag: str | N
     target = f"tag={tag}"
     # No shuffle: each task writes its rows into the month folders it holds
     # (extract files are monthly, so mostly one), sorted locally by the writer.
-    flights.write.mode(mode).partitionBy("year", "month").parquet(f"{table}/flights/{target}")
+    # Flights come last, since they mark their files as loaded; a quarantined line that a
+    # stopped load leaves behind is written again by the next one and read once.
     quarantined.write.mode(mode).parquet(f"{table}/quarantine/{target}")
+    flights.write.mode(mode).partitionBy("year", "month").parquet(f"{table}/flights/{target}")
 
 
 def load_extracts(spark: SparkSession, lines: DataFrame, table: str,

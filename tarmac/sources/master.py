@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import integer_text
 from tarmac.operators.maintenance import latest_per_key
-from tarmac.sources.extracts import read_extract_files
+from tarmac.sources.extracts import read_extract_files, strip_carriage_return
 from tarmac.sources.tables import AIRPORT_SCHEMA, CARRIER_SCHEMA
 
 # 0-based positions of the airport master file's fields; positions 15-23 hold
@@ -45,7 +45,7 @@ def _read_master_file(spark: SparkSession, path: str, schema, positions: dict, w
                       key: str) -> DataFrame:
     lines = read_extract_files(spark, path)
     ddl = ", ".join(f"f{i} STRING" for i in range(width))
-    rows = lines.select("line_no", F.from_csv(F.col("line"), ddl, {"escape": '"'}).alias("r"))
+    rows = lines.select("line_no", F.from_csv(strip_carriage_return(F.col("line")), ddl, {"escape": '"'}).alias("r"))
     kinds = {f.name: f.dataType.typeName() for f in schema.fields}
     kinds = {n: ("int" if k == "integer" else k) for n, k in kinds.items()}
     typed = rows.select(*[_typed(F.col(f"r.f{positions[name]}"), kinds[name]).alias(name)

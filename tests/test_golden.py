@@ -1,7 +1,7 @@
 """Small worked examples with known answers, one per rule of the jobs.
 
-All rows here are made up for the test; the airline and airport names only
-give the report lines something to print.
+Rows ``R1`` to ``R3`` are public flight records; all others are made up for the
+test, and the airline and airport names only give the report lines something to print.
 """
 
 from __future__ import annotations

@@ -6,8 +6,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.functions.columns import departure_hour
 from tarmac.operators.maintenance import upsert
-from tarmac.plans import airports, carriers, ingest, quality, reference, routes, trips
+from tarmac.plans import airports, carriers, ingest, quality, reference, routes, streams, trips
 from tarmac.sources import exchange
 from tarmac.sources.tables import AIRPORT_SCHEMA
 
@@ -113,6 +114,32 @@ def test_upsert_last_line_wins_and_reapply_is_noop(spark, odd_dir):
     assert once.count() == lines.select("airport_seq_id").distinct().count()
 
 
+def test_upsert_keeps_newer_rows_when_older_lines_come_again(spark):
+    table = spark.createDataFrame([(1, "new", 9)], "k int, name string, line_no long")
+    changes = spark.createDataFrame([(1, "old", 3), (2, "first", 1), (2, "last", 2)], table.schema)
+    assert sorted(map(tuple, upsert(table, changes, "k").collect())) == [(1, "new", 9), (2, "last", 2)]
+
+
+def test_weekday_ranking_keeps_unknown_day_codes(spark, odd_dir, scratch_dir):
+    flights = spark.read.parquet(f"{odd_dir}/flights.parquet")
+    more = flights.where("day_of_week = 1").withColumn("day_of_week", F.lit(9))
+    flights.unionByName(more).write.parquet(f"{scratch_dir}/flights.parquet")
+    got = {r.day_of_week for r in carriers.weekday_arrival_ranking(spark, scratch_dir).collect()}
+    assert 9 in got and len(got) == 1 + carriers.weekday_arrival_ranking(spark, odd_dir).count()
+
+
+def test_only_times_of_day_have_an_hour(spark):
+    rows = spark.createDataFrame([("0505",), ("2400",), ("2500",), ("0575",), ("x",), (None,)], "t string")
+    assert [r[0] for r in rows.select(departure_hour("t")).collect()] == [5, 0, None, None, None, None]
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd_dir, scratch_dir):
+    spark.read.parquet(f"{odd_dir}/flights.parquet").repartition(3).write.parquet(f"{scratch_dir}/flights.parquet")
+    got = streams.streaming_airport_traffic(spark, scratch_dir)
+    want = streams.streaming_airport_traffic(spark, odd_dir)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
 def test_route_carrier_flights_with_parameters(spark, odd_dir):
     flights = spark.read.parquet(f"{odd_dir}/flights.parquet").toPandas()
     r = flights.iloc[0]

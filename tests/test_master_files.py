@@ -6,6 +6,8 @@ import csv
 import datetime as dt
 import os
 
+import pytest
+
 from tarmac.sources.master import (
     AIRPORT_FILE_FIELDS, AIRPORT_FILE_POSITIONS, CARRIER_FILE_FIELDS, CARRIER_FILE_POSITIONS,
     read_airport_master, read_carrier_decode,
@@ -24,10 +26,10 @@ def _text(value) -> str:
     return str(value)
 
 
-def _write_file(rows, columns, positions, width, path):
+def _write_file(rows, columns, positions, width, path, ending):
     """Render table rows as a master-style CSV file (made up for the test from the table)."""
     with open(path, "w", newline="", encoding="utf-8") as out:
-        writer = csv.writer(out, lineterminator="\n")
+        writer = csv.writer(out, lineterminator=ending)
         writer.writerow([f"HEADER{i}" for i in range(width)])
         for row in rows:
             fields = ["12.5"] * width  # coordinates and other unread fields
@@ -36,13 +38,13 @@ def _write_file(rows, columns, positions, width, path):
             writer.writerow(fields)
 
 
-def _round_trip(spark, odd_dir, scratch_dir, table, positions, width, reader):
+def _round_trip(spark, odd_dir, scratch_dir, table, positions, width, reader, ending):
     source = spark.read.parquet(f"{odd_dir}/{table}.parquet")
     rows = sorted(source.collect(), key=lambda r: r.line_no)
     folder = f"{scratch_dir}/{table}"
     os.makedirs(folder)
     columns = [c for c in source.columns if c != "line_no"]
-    _write_file(rows, columns, positions, width, f"{folder}/{table}.csv")
+    _write_file(rows, columns, positions, width, f"{folder}/{table}.csv", ending)
     got = reader(spark, folder).orderBy("line_no").collect()
     assert_same_rows([tuple(r[c] for c in columns) for r in got],
                      [tuple(r[c] for c in columns) for r in rows])
@@ -50,11 +52,13 @@ def _round_trip(spark, odd_dir, scratch_dir, table, positions, width, reader):
     assert [tuple(r[c] for c in columns) for r in got] == [tuple(r[c] for c in columns) for r in rows]
 
 
-def test_airport_master_file(spark, odd_dir, scratch_dir):
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_airport_master_file(spark, odd_dir, scratch_dir, ending):
     _round_trip(spark, odd_dir, scratch_dir, "airports", AIRPORT_FILE_POSITIONS, AIRPORT_FILE_FIELDS,
-                read_airport_master)
+                read_airport_master, ending)
 
 
-def test_carrier_decode_file(spark, odd_dir, scratch_dir):
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_carrier_decode_file(spark, odd_dir, scratch_dir, ending):
     _round_trip(spark, odd_dir, scratch_dir, "carriers", CARRIER_FILE_POSITIONS, CARRIER_FILE_FIELDS,
-                read_carrier_decode)
+                read_carrier_decode, ending)

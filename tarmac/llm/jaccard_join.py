@@ -224,8 +224,10 @@ def near_duplicates(df: DataFrame, folder: str, *, key: str = "doc_id", text: st
                  .groupBy("set_id").agg(F.max(F.struct("count", "leader")).alias("best"))
                  .select(F.col("set_id").alias("a"), F.col("best.leader").alias("b")))
         found = _linked(pairs, texts, rows, folder, f"leader-{number}")
-        links = found if groups is None else groups.toDF("a", "b").union(found)
-        groups = connected_components(links, f"{folder}/leaders-{number}")
+        links = found if links is None else links.union(found)
+        # Only the last groups must be whole: the others just save comparisons.
+        last = number == LEADER_ROUNDS - 1
+        groups = connected_components(links, f"{folder}/leaders-{number}", rounds=None if last else 1)
 
     # Then whatever shares a prefix shingle but isn't connected yet.
     placed = _placed(shared, groups)
@@ -237,8 +239,9 @@ def near_duplicates(df: DataFrame, folder: str, *, key: str = "doc_id", text: st
     rest = (placed.where("component != main").alias("x").join(placed.alias("y"), "gram")
             .where("x.component != y.component AND " + _FITS)
             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
-    links = groups.toDF("a", "b").union(_linked(rest, texts, rows, folder, "other"))
-    groups = connected_components(links, f"{folder}/all")
+    found = _linked(rest, texts, rows, folder, "other")
+    if not found.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").union(found), f"{folder}/all")
 
     named = (texts.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id")))

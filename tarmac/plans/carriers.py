@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from tarmac.operators.stats import (
 from tarmac.operators.traffic import flight_outcomes
 from tarmac.operators.lookups import unknown_airline, with_name
 from tarmac.session import run_dir
-from tarmac.sources import exchange
+from tarmac.sources import exchange, store
 from tarmac.sources.codes import airline_names
 from tarmac.sources.master import carrier_decode
 from tarmac.sources.tables import flights as read_flights, read_table
@@ -116,44 +117,36 @@ def carrier_stats_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFram
     return exchange.read_carrier_stats(spark, path)
 
 
-def refresh_carrier_stats(spark: SparkSession, flights: DataFrame, store: str) -> DataFrame:
-    """Merge the summaries of not-yet-merged extract files into the store.
+def refresh_carrier_stats(spark: SparkSession, flights: DataFrame, folder: str) -> DataFrame:
+    """Merge the summaries of not-yet-merged extract files into the store at ``folder``.
 
-    The store keeps one partial summary per source file (a folder per file).
-    Files already present are skipped, so re-running a refresh, or refreshing
-    with overlapping batches, never counts a file twice. Returns the merged
+    The store keeps one partial summary per source file and, written last, a record of
+    the files merged by each refresh. Flights of merged files are left out before
+    anything is summarised, and partial summaries of a refresh that stopped before its
+    record don't count, so no file is counted twice or lost. Returns the merged
     summary with mean and score.
     """
-    partial_path = f"{store}/partials"
-    partials = delay_stats(flights, ["source_file", "airline_id"])
-    try:
-        merged_files = spark.read.parquet(partial_path).select("source_file").distinct()
-        partials = partials.join(merged_files, on="source_file", how="left_anti")
-    except AnalysisException as exc:
-        # A new store has no partials yet; anything else is a real error.
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-    partials.write.mode("append").partitionBy("source_file").parquet(partial_path)
-    return stored_carrier_stats(spark, store)
-
-
-def stored_carrier_stats(spark: SparkSession, store: str) -> DataFrame:
+    merged = store.read_if_present(spark, f"{folder}/merged_files")
+    if merged is not None:
+        known = merged.select(F.col("source_file").alias("known_file"))
+        flights = flights.join(known, F.col("source_file").eqNullSafe(F.col("known_file")), "left_anti")
+    refresh = f"refresh=r{uuid.uuid4().hex}"
+    delay_stats(flights, ["source_file", "airline_id"]).write.parquet(f"{folder}/partials/{refresh}")
+    flights.select("source_file").distinct().write.parquet(f"{folder}/merged_files/{refresh}")
+    return stored_carrier_stats(spark, folder)
+
+
+def stored_carrier_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The current merged summary of a refresh store, with mean and score."""
-    partials = spark.read.parquet(f"{store}/partials")
+    finished = spark.read.parquet(f"{folder}/merged_files").select("refresh").distinct()
+    partials = spark.read.parquet(f"{folder}/partials").join(finished, on="refresh", how="left_semi")
     merged = merge_delay_stats(partials, ["airline_id"])
     return with_delay_score(merged).select("airline_id", *SCORED)
 
 
 def carrier_stats_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summaries kept current by merging per-file partial summaries.
-
-    Refreshes a new store from the flight table, then refreshes again with
-    the same files to show that a rerun changes nothing.
-    """
-    store = run_dir(spark, "carrier_stats_store")
-    flights = read_flights(spark, data_dir)
-    refresh_carrier_stats(spark, flights, store)
-    return refresh_carrier_stats(spark, flights, store)
+    """Summaries kept current by merging per-file partial summaries into a new store."""
+    return refresh_carrier_stats(spark, read_flights(spark, data_dir), run_dir(spark, "carrier_stats_store"))
 
 
 def flying_carriers(spark: SparkSession, data_dir: str) -> DataFrame:

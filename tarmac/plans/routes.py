@@ -76,16 +76,16 @@ def route_report_lines(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 def route_stats_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route summaries written as text lines in both layouts and parsed back.
 
-    The summaries are written once with the repeated airline and once in the
-    older layout without it; both are read back by the same reader. Equal
+    The summaries are written with the repeated airline, read back, and written again
+    in the older layout without it; both are read by the same reader. Equal
     parses collapse to one row per key, so a layout read differently would
     show up as a second row for that key.
     """
     base = run_dir(spark, "route_stats_text")
     stats = delay_stats(read_flights(spark, data_dir), [*ROUTE, "airline_id"])
     exchange.write_route_stats(stats, f"{base}/current", repeat_airline=True)
-    exchange.write_route_stats(stats, f"{base}/older", repeat_airline=False)
     current = exchange.read_route_stats(spark, f"{base}/current")
+    exchange.write_route_stats(current, f"{base}/older", repeat_airline=False)
     older = exchange.read_route_stats(spark, f"{base}/older")
     return current.unionByName(older).distinct()
 

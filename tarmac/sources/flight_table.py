@@ -5,6 +5,9 @@ Layout under a table folder ``T``:
 * ``T/flights``     typed flights, partitioned by ``year`` and ``month``
 * ``T/quarantine``  malformed lines with their reason
 * ``T/files``       the file-number registry, one folder per load or batch
+* ``T/loaded``      the extract files of every finished load or batch, written last
+
+Readers see finished loads only, so what a stopped load leaves behind never counts.
 
 Every extract file gets a number once, the first time any of its lines is
 loaded, and ``flight_id = file_number * 2^32 + line_no``. Ids are therefore
@@ -16,26 +19,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.sources.extracts import parse_extract_lines, quarantine_lines
+from tarmac.sources.store import read_if_present
 from tarmac.sources.tables import EXTRACT_FIELDS
 
 LOADED_COLUMNS = ["flight_id", "file_name", "line_no", *EXTRACT_FIELDS]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        # Nothing was written there yet.
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def file_numbers(spark: SparkSession, lines: DataFrame, table: str, tag: str) -> DataFrame:
     """``file_name, file_no`` for every file of ``lines``, registering new files.
 
@@ -43,7 +36,7 @@ def file_numbers(spark: SparkSession, lines: DataFrame, table: str, tag: str) ->
     tags, so re-running a load or micro-batch with the same ``tag`` assigns
     the same numbers again.
     """
-    registry = _read_or_none(spark, f"{table}/files")
+    registry = read_if_present(spark, f"{table}/files")
     names = lines.select("file_name").distinct()
     if registry is not None:
         registry = registry.where(F.col("tag") != tag).select("file_name", "file_no")
@@ -84,21 +77,26 @@ def append_lines(spark: SparkSession, lines: DataFrame, table: str, tag: str | N
     target = f"tag={tag}"
     # No shuffle: each task writes its rows into the month folders it holds
     # (extract files are monthly, so mostly one), sorted locally by the writer.
-    # Flights come last, since they mark their files as loaded; a quarantined line that a
-    # stopped load leaves behind is written again by the next one and read once.
     quarantined.write.mode(mode).parquet(f"{table}/quarantine/{target}")
     flights.write.mode(mode).partitionBy("year", "month").parquet(f"{table}/flights/{target}")
+    finish_load(numbers, f"{table}/loaded/{target}")
+
+
+def finish_load(numbers: DataFrame, path: str) -> None:
+    """Record the files of a load, which makes its flights and quarantined lines count."""
+    numbers.select("file_name").write.mode("overwrite").parquet(path)
 
 
 def load_extracts(spark: SparkSession, lines: DataFrame, table: str,
                   dialect: str = "backslash") -> DataFrame:
     """Load extract lines into the flight table, skipping files already loaded.
 
-    A load writes whole extract files in one job: if it stops, nothing of it
-    is committed and the next load picks the same files up again; files
-    committed earlier are skipped, so nothing is lost or loaded twice.
+    If a load stops before its end, nothing of it counts and the next load picks
+    the same files up again; files loaded earlier are skipped, so nothing is
+    lost or loaded twice. A file counts as loaded with all its lines: ones that are
+    added to it later are not read.
     """
-    loaded = _read_or_none(spark, f"{table}/flights")
+    loaded = read_if_present(spark, f"{table}/loaded")
     if loaded is not None:
         lines = lines.join(loaded.select("file_name").distinct(), on="file_name",
                            how="left_anti")
@@ -108,10 +106,15 @@ def load_extracts(spark: SparkSession, lines: DataFrame, table: str,
 
 def read_flight_table(spark: SparkSession, table: str) -> DataFrame:
     """The loaded flights in their column order."""
-    return spark.read.parquet(f"{table}/flights").select(*LOADED_COLUMNS)
+    return _finished(spark, table, "flights").select(*LOADED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
-    """Quarantined lines, once each."""
-    return (spark.read.parquet(f"{table}/quarantine")
-            .select("file_name", "line_no", "line", "reason").dropDuplicates(["file_name", "line_no"]))
+    """The quarantined lines with their reason."""
+    return _finished(spark, table, "quarantine").select("file_name", "line_no", "line", "reason")
+
+
+def _finished(spark: SparkSession, table: str, part: str) -> DataFrame:
+    """Rows of ``part`` that finished loads wrote; folders of other loads are not read."""
+    tags = spark.read.parquet(f"{table}/loaded").select("tag").distinct()
+    return spark.read.parquet(f"{table}/{part}").join(tags, on="tag", how="left_semi")

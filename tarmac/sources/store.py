@@ -1,19 +1,20 @@
-"""Stored tables: facts partitioned by month, answers published for point lookup."""
+"""Stored tables, and answers published for point lookup."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_flight_table(flights: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write flights partitioned by ``year`` and ``month``.
-
-    Queries filtering on the calendar then read only the matching folders.
-    There is no shuffle by month, which would send a whole month to one task:
-    each task writes the months it holds and the writer sorts them locally.
-    """
-    flights.write.mode(mode).partitionBy("year", "month").parquet(path)
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -187,20 +187,20 @@ def train(df: DataFrame, *, key: str = "doc_id", text: str = "text", max_texts:
 
     Without any secret or account number in the sample, the model finds nothing.
     """
-    def snippets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = set()
-            for body in batch["text"]:
+            for body in batch.column("text").to_pylist():
                 masked = _masked(body, pattern_spans(body))
                 for region in _regions(masked):
                     if len(region) <= 12:
                         out.add(masked[max(0, region[0][0] - 24):region[-1][1] + 4])
-            yield pd.DataFrame({"snippet": sorted(out)})
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(out), pa.string())], names=["snippet"])
 
     share = max_texts / max(1, df.count())
     chosen = df.where(F.pmod(F.xxhash64(F.lit("spans"), key), F.lit(1_000_003)) < share * 1_000_003)
     rows = (chosen.where(F.col(text).isNotNull()).select(F.col(text).alias("text"))
-            .mapInPandas(snippets, "snippet string").distinct().toPandas()["snippet"])
+            .mapInArrow(snippets, "snippet string").distinct().toPandas()["snippet"])
     examples = []
     for snippet in sorted(rows, key=lambda s: hashlib.md5(s.encode()).digest())[:3000]:
         for region in _regions(snippet):
@@ -227,11 +227,12 @@ def find_personal_data(df: DataFrame, model: SpanModel, *, key: str = "doc_id",
     overlap regular ones. A null text is empty.
     """
     order = PATTERN_KINDS + LEARNED_KINDS
+    names = [*(f"n_{k}" for k in PATTERN_KINDS), "base_sha256", "spans"]
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for body in batch["text"]:
+            for body in batch.column(1).to_pylist():
                 base = pattern_spans(body)
                 spans = base
                 if _DIGIT.search(body):
@@ -241,13 +242,14 @@ def find_personal_data(df: DataFrame, model: SpanModel, *, key: str = "doc_id",
                 kinds = [kind for _, _, kind in base]
                 rows.append((*map(kinds.count, PATTERN_KINDS), hashlib.sha256(_joined(base).encode()).hexdigest(),
                              _joined(spans)))
-            out = pd.DataFrame(rows, columns=[*(f"n_{k}" for k in PATTERN_KINDS), "base_sha256", "spans"])
-            out.insert(0, key, batch[key].to_numpy() if batch[key].notna().all() else batch[key].reset_index(drop=True))
-            yield out
+            columns = list(zip(*rows)) or [()] * len(names)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *map(pa.array, columns[:-2], [pa.int64()] * len(PATTERN_KINDS)),
+                 *map(pa.array, columns[-2:], [pa.string()] * 2)], names=[key, *names])
 
     kind = df.schema[key].dataType.simpleString()
     counts = ", ".join(f"n_{k} long" for k in PATTERN_KINDS)
-    return df.select(key, F.coalesce(text, F.lit("")).alias("text")).mapInPandas(
+    return df.select(key, F.coalesce(text, F.lit("")).alias("text")).mapInArrow(
         find, f"`{key}` {kind}, {counts}, base_sha256 string, spans string")
 
 

@@ -83,6 +83,15 @@ def test_patterns_of_personal_data():
     assert not any(t in ("10.0.0.256", "x@y") for t, _ in found)
 
 
+def test_personal_data_where_most_splits_have_none(spark):
+    # Invented texts; only one has anything to learn from or to find.
+    rows = [(i, "plain words") for i in range(6)] + [(6, None), (7, ""), (None, "write to a.b@c.org, password: x81b2c9d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(9, "doc_id")
+    got = personal_data.find_personal_data(docs, personal_data.train(docs)).collect()
+    assert {r.doc_id: r.n_email for r in got} == {**dict.fromkeys(range(8), 0), None: 1}
+    assert all(r.spans == "" for r in got if r.doc_id is not None)
+
+
 @pytest.mark.parametrize("top", [2, 50_000, 2 ** 40, 2 ** 64 - 1])
 def test_simple8b_round_trip(top):
     values = np.random.default_rng(3).integers(0, top, 5001, dtype=np.uint64, endpoint=True)

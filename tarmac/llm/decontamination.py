@@ -4,14 +4,15 @@ Latent semantic retrieval proposes candidates: TF-IDF vectors of the benchmark
 passages are reduced by a randomised singular value decomposition, and every
 window of every document is compared with them in that space by cosine. A
 candidate counts only if a long common subsequence of words covers most of the
-passage, its closing words, where the answer stands, included.
+passage, its closing words, where the answer stands, included. Verbatim copies are
+also looked up by the rarest word of each passage, so that none depends on the cosine.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,8 @@ WINDOW, STRIDE = 32, 8
 MIN_COSINE = 0.3
 #: Share of a passage's words, and of its last quarter, that must appear in order.
 MIN_COVERAGE, MIN_ANSWER = 0.6, 0.5
-#: Words in more than this share of the documents don't count towards similarity.
-MAX_FREQUENCY = 0.05
+#: Weight of words that stand in every document; they count little, but never nothing.
+MIN_IDF = 0.1
 
 _WORD = re.compile(r"\w+")
 
@@ -59,34 +60,45 @@ class Passages:
     words: list[list[str]]
     terms: dict[str, int]
     idf: np.ndarray       # by term
-    basis: np.ndarray     # term x rank
+    basis: np.ndarray     # term x rank, times idf
     vectors: np.ndarray   # passage x rank, unit length
+    rarest: dict[int, list[tuple[int, int]]]  # term: the passages it is the rarest of, and its place there
+    is_rarest: np.ndarray = field(init=False)  # by term
+
+    def __post_init__(self) -> None:
+        self.is_rarest = np.isin(np.arange(len(self.idf)), list(self.rarest))
+
+    def copies(self, text: list[str], terms: np.ndarray, places: np.ndarray) -> set[int]:
+        """The passages that stand in ``text`` word by word; ``terms`` occur at ``places``."""
+        found = set()
+        for at in np.flatnonzero(self.is_rarest[terms]):
+            for item, offset in self.rarest[int(terms[at])]:
+                start, passage = int(places[at]) - offset, self.words[item]
+                if item not in found and start >= 0 and text[start:start + len(passage)] == passage:
+                    found.add(item)
+        return found
 
     def windows(self, terms: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """``(first word, passage, cosine)`` of windows like a passage; ``terms`` occur at ``places``."""
-        starts = np.unique(np.maximum(0, places[:, None] // STRIDE - np.arange(WINDOW // STRIDE)).ravel()) * STRIDE
-        low, high = np.searchsorted(places, starts), np.searchsorted(places, starts + WINDOW)
-        enough = high - low >= 3
-        starts, low, high = starts[enough], low[enough], high[enough]
-        if not len(starts):
-            return
+        blocks = places // STRIDE
+        first = np.flatnonzero(np.diff(blocks, prepend=-1))
         weight = self.idf[terms]
-        sums = np.concatenate([np.zeros((1, self.basis.shape[1]), np.float32),
-                               np.cumsum(self.basis[terms] * weight[:, None], axis=0)])
-        squares = np.append(0, np.cumsum(weight ** 2))
-        cosine = (sums[high] - sums[low]) @ self.vectors.T / np.sqrt(squares[high] - squares[low])[:, None]
+        sums = _window_sums(np.add.reduceat(self.basis[terms], first, axis=0), blocks[first])
+        squares = _window_sums(np.add.reduceat(weight ** 2, first)[:, None], blocks[first])
+        cosine = sums @ self.vectors.T / np.sqrt(np.maximum(squares, 1e-9))
         for window, item in zip(*np.nonzero(cosine >= MIN_COSINE)):
-            yield int(starts[window]), int(item), float(cosine[window, item])
+            yield int(window) * STRIDE, int(item), float(cosine[window, item])
 
     def find(self, text: str | None) -> list[tuple[int, float, float]]:
         """The passages a text holds: ``(item, cosine, coverage)``."""
         all_words = words(text)
         numbers = np.fromiter(map(self.terms.get, all_words, _minus_one()), np.int64, len(all_words))
         places = np.flatnonzero(numbers >= 0)
-        best: dict[int, tuple[float, float]] = {}
-        if len(places) < 3:
+        if not len(places):
             return []
-        for start, item, cosine in self.windows(numbers[places], places):
+        terms = numbers[places]
+        best = dict.fromkeys(self.copies(all_words, terms, places), (1.0, 1.0))
+        for start, item, cosine in self.windows(terms, places):
             if best.get(item, (0, 0))[1] == 1:
                 continue
             passage = self.words[item]
@@ -98,6 +110,14 @@ class Passages:
         return [(self.ids[i], *scores) for i, scores in best.items()]
 
 
+def _window_sums(values: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Sums over the window that starts at each block of ``STRIDE`` words; ``values`` are given by block."""
+    width, count = WINDOW // STRIDE, int(blocks[-1]) + 1
+    padded = np.zeros((count + width - 1, values.shape[1]), np.float32)
+    padded[blocks] = values
+    return sum(padded[k:k + count] for k in range(width))
+
+
 def _minus_one() -> Iterator[int]:
     while True:
         yield -1
@@ -178,16 +198,20 @@ def _prepare(texts: DataFrame, block: DataFrame) -> Passages:
     rows = sorted(block.collect())  # a bounded block of short passages
     split = [words(r["text"]) for r in rows]
     total, counts = _document_counts(texts, {w for p in split for w in p})
-    telling = sorted(w for w in {w for p in split for w in p} if counts.get(w, 0) <= max(2, MAX_FREQUENCY * total))
-    terms = {w: i for i, w in enumerate(telling)}
-    idf = np.log((1 + total) / (1 + np.array([counts.get(w, 0) for w in telling], float))).astype(np.float32)
-    idf = np.maximum(idf, 0.1)
+    known = sorted({w for p in split for w in p})
+    terms = {w: i for i, w in enumerate(known)}
+    idf = np.log((1 + total) / (1 + np.array([counts.get(w, 0) for w in known], float))).astype(np.float32)
+    idf = np.maximum(idf, MIN_IDF)
     if not terms:
-        return Passages([], [], {}, idf, np.zeros((0, 1), np.float32), np.zeros((0, 1), np.float32))
+        return Passages([], [], {}, idf, np.zeros((0, 1), np.float32), np.zeros((0, 1), np.float32), {})
     basis = latent_basis(block, terms, idf)
     vectors = np.array([weight @ basis[at] for at, weight in (_vector(p, terms, idf) for p in split)], np.float32)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return Passages([r["item"] for r in rows], split, terms, idf, basis, vectors)
+    rarest: dict[int, list[tuple[int, int]]] = {}
+    for item, passage in enumerate(split):
+        place = min(range(len(passage)), key=lambda i: counts.get(passage[i], 0))
+        rarest.setdefault(terms[passage[place]], []).append((item, place))
+    return Passages([r["item"] for r in rows], split, terms, idf, basis * idf[:, None], vectors, rarest)
 
 
 def _search(passages: Passages, key: str):

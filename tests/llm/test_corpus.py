@@ -74,6 +74,16 @@ def test_benchmark_passages_are_found_also_reworded(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(1, 5), (2, 3)}
 
 
+def test_frequent_and_short_benchmark_passages_are_found(spark):
+    passage = " ".join(f"w{k}" for k in range(20))
+    docs = [(i, f"some text {i} {passage if i % 5 == 0 else 'and'} more {'brief words' if i == 7 else ''}")
+            for i in range(100)]
+    got = decontamination.benchmark_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(1, passage), (2, "brief words")], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {*((i, 1) for i in range(0, 100, 5)), (7, 2)}
+
+
 def test_patterns_of_personal_data():
     # Invented addresses and numbers.
     text = "a.b@c.org 10.0.0.256 10.0.0.25 4111 1111 1111 1111 +1 (555) 010-9999 x@y"

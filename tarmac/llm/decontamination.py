@@ -1,8 +1,9 @@
 """Find documents that hold benchmark passages, verbatim or reworded.
 
 Latent semantic retrieval proposes candidates: TF-IDF vectors of the benchmark
-passages are reduced by a randomised singular value decomposition, and every
-window of every document is compared with them in that space by cosine. A
+passages are reduced by singular value decompositions, each over so few passages
+that its space holds them without loss, and every window of every document is
+compared with them in these spaces by cosine. A
 candidate counts only if a long common subsequence of words covers most of the
 passage, its closing words, where the answer stands, included. Verbatim copies are
 also looked up by the rarest word of each passage, so that none depends on the cosine.
@@ -10,9 +11,11 @@ also looked up by the rarest word of each passage, so that none depends on the c
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -23,6 +26,7 @@ from tarmac.llm.storage import documents
 
 #: Benchmark passages searched for at once; this bounds what is sent to every task.
 BLOCK_ITEMS = 2000
+#: Passages that share a latent space, and so the most dimensions that it needs.
 RANK = 128
 #: Words in a document window, and from one window to the next.
 WINDOW, STRIDE = 32, 8
@@ -53,56 +57,61 @@ def common_words(a: list[str], b: list[str]) -> int:
 
 
 @dataclass
-class Passages:
-    """A block of benchmark passages with their latent vectors."""
+class LatentSpace:
+    """Up to ``RANK`` benchmark passages with their latent vectors."""
 
-    ids: list[int]
-    words: list[list[str]]
+    items: np.ndarray     # their places in the block
     terms: dict[str, int]
     idf: np.ndarray       # by term
     basis: np.ndarray     # term x rank, times idf
     vectors: np.ndarray   # passage x rank, unit length
-    rarest: dict[int, list[tuple[int, int]]]  # term: the passages it is the rarest of, and its place there
-    is_rarest: np.ndarray = field(init=False)  # by term
-
-    def __post_init__(self) -> None:
-        self.is_rarest = np.isin(np.arange(len(self.idf)), list(self.rarest))
-
-    def copies(self, text: list[str], terms: np.ndarray, places: np.ndarray) -> set[int]:
-        """The passages that stand in ``text`` word by word; ``terms`` occur at ``places``."""
-        found = set()
-        for at in np.flatnonzero(self.is_rarest[terms]):
-            for item, offset in self.rarest[int(terms[at])]:
-                start, passage = int(places[at]) - offset, self.words[item]
-                if item not in found and start >= 0 and text[start:start + len(passage)] == passage:
-                    found.add(item)
-        return found
 
-    def windows(self, terms: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """``(first word, passage, cosine)`` of windows like a passage; ``terms`` occur at ``places``."""
-        blocks = places // STRIDE
+    def windows(self, text: list[str]) -> Iterator[tuple[int, int, float]]:
+        """``(first word, passage, cosine)`` of the windows of ``text`` that are like a passage."""
+        numbers = np.fromiter(map(self.terms.get, text, repeat(-1)), np.int64, len(text))
+        places = np.flatnonzero(numbers >= 0)
+        if not len(places):
+            return
+        terms, blocks = numbers[places], places // STRIDE
         first = np.flatnonzero(np.diff(blocks, prepend=-1))
         weight = self.idf[terms]
         sums = _window_sums(np.add.reduceat(self.basis[terms], first, axis=0), blocks[first])
         squares = _window_sums(np.add.reduceat(weight ** 2, first)[:, None], blocks[first])
         cosine = sums @ self.vectors.T / np.sqrt(np.maximum(squares, 1e-9))
-        for window, item in zip(*np.nonzero(cosine >= MIN_COSINE)):
-            yield int(window) * STRIDE, int(item), float(cosine[window, item])
+        window, item = np.nonzero(cosine >= MIN_COSINE)
+        yield from zip((window * STRIDE).tolist(), self.items[item].tolist(), cosine[window, item].tolist())
+
+
+@dataclass
+class Passages:
+    """A block of benchmark passages."""
+
+    ids: list[int]
+    words: list[list[str]]
+    rarest: dict[str, list[tuple[int, int]]]  # word: the passages it is the rarest of, and its place there
+    spaces: list[LatentSpace]
+
+    def copies(self, text: list[str]) -> set[int]:
+        """The passages that stand in ``text`` word by word."""
+        found = set()
+        for at in [at for at, w in enumerate(text) if w in self.rarest]:
+            for item, place in self.rarest[text[at]]:
+                start, passage = at - place, self.words[item]
+                if item not in found and start >= 0 and text[start:start + len(passage)] == passage:
+                    found.add(item)
+        return found
 
     def find(self, text: str | None) -> list[tuple[int, float, float]]:
         """The passages a text holds: ``(item, cosine, coverage)``."""
         all_words = words(text)
-        numbers = np.fromiter(map(self.terms.get, all_words, _minus_one()), np.int64, len(all_words))
-        places = np.flatnonzero(numbers >= 0)
-        if not len(places):
-            return []
-        terms = numbers[places]
-        best = dict.fromkeys(self.copies(all_words, terms, places), (1.0, 1.0))
-        for start, item, cosine in self.windows(terms, places):
+        best = dict.fromkeys(self.copies(all_words), (1.0, 1.0))
+        for start, item, cosine in (w for space in self.spaces for w in space.windows(all_words)):
             if best.get(item, (0, 0))[1] == 1:
                 continue
             passage = self.words[item]
             near = all_words[max(0, start - len(passage)):start + WINDOW + len(passage)]
+            if sum(map(set(near).__contains__, passage)) < MIN_COVERAGE * len(passage):
+                continue  # too few of its words, in whatever order
             coverage = common_words(passage, near) / len(passage)
             answer = passage[-max(1, len(passage) // 4):]
             if coverage >= MIN_COVERAGE and common_words(answer, near) >= MIN_ANSWER * len(answer):
@@ -118,11 +127,6 @@ def _window_sums(values: np.ndarray, blocks: np.ndarray) -> np.ndarray:
     return sum(padded[k:k + count] for k in range(width))
 
 
-def _minus_one() -> Iterator[int]:
-    while True:
-        yield -1
-
-
 def _document_counts(df: DataFrame, vocabulary: set[str]) -> tuple[int, dict[str, int]]:
     """The number of texts, and in how many of them each word of the vocabulary occurs."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,31 +143,18 @@ def _document_counts(df: DataFrame, vocabulary: set[str]) -> tuple[int, dict[str
     return counts.pop("", 0), counts
 
 
-def latent_basis(passages: DataFrame, terms: dict[str, int], idf: np.ndarray, rank: int = RANK,
-                 rounds: int = 3) -> np.ndarray:
-    """The leading right singular vectors of the passages' TF-IDF matrix (``terms x rank``).
-
-    Randomised subspace iteration: every round multiplies a random basis by the
-    matrix and its transpose, over the passages in parallel, and makes it orthonormal.
-    """
-    rng = np.random.default_rng(7)
-    basis = np.linalg.qr(rng.standard_normal((len(terms), min(rank, len(terms)))))[0].astype(np.float32)
-
-    def product(current: np.ndarray):
-        def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros_like(current)
-            for batch in batches:
-                for text in batch["text"]:
-                    at, weight = _vector(words(text), terms, idf)
-                    np.add.at(total, at, weight[:, None] * (weight @ current[at]))
-            yield pd.DataFrame({"part": [total.tobytes()]})
-        return multiply
-
-    for _ in range(rounds):
-        parts = passages.mapInPandas(product(basis), "part binary").toPandas()["part"]
-        image = sum(np.frombuffer(p, np.float32).reshape(basis.shape) for p in parts)
-        basis = np.linalg.qr(image)[0].astype(np.float32)
-    return basis
+def latent_space(passages: dict[int, list[str]], idf: dict[str, float]) -> LatentSpace:
+    """The space of the right singular vectors of the passages' TF-IDF matrix, which spans them all."""
+    known = sorted({w for p in passages.values() for w in p})
+    terms, weights = {w: i for i, w in enumerate(known)}, np.array([idf[w] for w in known], np.float32)
+    matrix = np.zeros((len(passages), len(terms)), np.float32)
+    for row, passage in zip(matrix, passages.values()):
+        at, weight = _vector(passage, terms, weights)
+        np.add.at(row, at, weight)
+    basis = np.linalg.svd(matrix, full_matrices=False)[2].T
+    vectors = matrix @ basis
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return LatentSpace(np.array(list(passages)), terms, weights, basis * weights[:, None], vectors)
 
 
 def _vector(passage: list[str], terms: dict[str, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -198,20 +189,13 @@ def _prepare(texts: DataFrame, block: DataFrame) -> Passages:
     rows = sorted(block.collect())  # a bounded block of short passages
     split = [words(r["text"]) for r in rows]
     total, counts = _document_counts(texts, {w for p in split for w in p})
-    known = sorted({w for p in split for w in p})
-    terms = {w: i for i, w in enumerate(known)}
-    idf = np.log((1 + total) / (1 + np.array([counts.get(w, 0) for w in known], float))).astype(np.float32)
-    idf = np.maximum(idf, MIN_IDF)
-    if not terms:
-        return Passages([], [], {}, idf, np.zeros((0, 1), np.float32), np.zeros((0, 1), np.float32), {})
-    basis = latent_basis(block, terms, idf)
-    vectors = np.array([weight @ basis[at] for at, weight in (_vector(p, terms, idf) for p in split)], np.float32)
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    rarest: dict[int, list[tuple[int, int]]] = {}
+    idf = {w: max(MIN_IDF, math.log((1 + total) / (1 + counts.get(w, 0)))) for p in split for w in p}
+    rarest: dict[str, list[tuple[int, int]]] = {}
     for item, passage in enumerate(split):
         place = min(range(len(passage)), key=lambda i: counts.get(passage[i], 0))
-        rarest.setdefault(terms[passage[place]], []).append((item, place))
-    return Passages([r["item"] for r in rows], split, terms, idf, basis * idf[:, None], vectors, rarest)
+        rarest.setdefault(passage[place], []).append((item, place))
+    spaces = [latent_space(dict(list(enumerate(split))[at:at + RANK]), idf) for at in range(0, len(split), RANK)]
+    return Passages([r["item"] for r in rows], split, rarest, spaces)
 
 
 def _search(passages: Passages, key: str):

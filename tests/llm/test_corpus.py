@@ -84,6 +84,17 @@ def test_frequent_and_short_benchmark_passages_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {*((i, 1) for i in range(0, 100, 5)), (7, 2)}
 
 
+def test_a_full_block_of_reworded_benchmark_passages_is_found(spark):
+    draw = np.random.default_rng(5)
+    passages = [[f"w{k}" for k in draw.integers(0, 5000, 24)] for _ in range(decontamination.BLOCK_ITEMS)]
+    docs = [(i, " ".join("other" if k % 8 == 3 else w for p in passages[i:i + 10] for k, w in enumerate(p)))
+            for i in range(0, len(passages), 10)]
+    got = decontamination.benchmark_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(passages)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i // 10 * 10, i) for i in range(len(passages))}
+
+
 def test_patterns_of_personal_data():
     # Invented addresses and numbers.
     text = "a.b@c.org 10.0.0.256 10.0.0.25 4111 1111 1111 1111 +1 (555) 010-9999 x@y"

@@ -3,7 +3,8 @@
 Latent semantic retrieval proposes candidates: TF-IDF vectors of the benchmark
 passages are reduced by singular value decompositions, each over so few passages
 that its space holds them without loss, and every window of every document is
-compared with them in these spaces by cosine. A
+compared with them in these spaces by cosine; passages longer than a window are
+compared piece by piece. A
 candidate counts only if a long common subsequence of words covers most of the
 passage, its closing words, where the answer stands, included. Verbatim copies are
 also looked up by the rarest word of each passage, so that none depends on the cosine.
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.storage import documents
 
-#: Benchmark passages searched for at once; this bounds what is sent to every task.
+#: Benchmark passages, or pieces of long ones, searched for at once; this bounds what is sent to every task.
 BLOCK_ITEMS = 2000
-#: Passages that share a latent space, and so the most dimensions that it needs.
+#: Passages or pieces that share a latent space, and so the most dimensions that it needs.
 RANK = 128
 #: Words in a document window, and from one window to the next.
 WINDOW, STRIDE = 32, 8
@@ -58,13 +59,13 @@ def common_words(a: list[str], b: list[str]) -> int:
 
 @dataclass
 class LatentSpace:
-    """Up to ``RANK`` benchmark passages with their latent vectors."""
+    """Up to ``RANK`` pieces of benchmark passages with their latent vectors."""
 
-    items: np.ndarray     # their places in the block
+    items: np.ndarray     # the places of their passages in the block
     terms: dict[str, int]
     idf: np.ndarray       # by term
     basis: np.ndarray     # term x rank, times idf
-    vectors: np.ndarray   # passage x rank, unit length
+    vectors: np.ndarray   # piece x rank, unit length
 
     def windows(self, text: list[str]) -> Iterator[tuple[int, int, float]]:
         """``(first word, passage, cosine)`` of the windows of ``text`` that are like a passage."""
@@ -143,23 +144,32 @@ def _document_counts(df: DataFrame, vocabulary: set[str]) -> tuple[int, dict[str
     return counts.pop("", 0), counts
 
 
-def latent_space(passages: dict[int, list[str]], idf: dict[str, float]) -> LatentSpace:
-    """The space of the right singular vectors of the passages' TF-IDF matrix, which spans them all."""
-    known = sorted({w for p in passages.values() for w in p})
+def pieces(passage: list[str]) -> list[list[str]]:
+    """A passage cut to the length of a window; the last piece may overlap the one before."""
+    last = max(0, len(passage) - WINDOW)
+    return [passage[at:at + WINDOW] for at in [*range(0, last, WINDOW), last]]
+
+
+def latent_space(parts: list[tuple[int, list[str]]], idf: dict[str, float]) -> LatentSpace:
+    """The space of the right singular vectors of the pieces' TF-IDF matrix, which spans them all.
+
+    ``parts`` holds the passage of each piece and its words.
+    """
+    known = sorted({w for _, part in parts for w in part})
     terms, weights = {w: i for i, w in enumerate(known)}, np.array([idf[w] for w in known], np.float32)
-    matrix = np.zeros((len(passages), len(terms)), np.float32)
-    for row, passage in zip(matrix, passages.values()):
-        at, weight = _vector(passage, terms, weights)
+    matrix = np.zeros((len(parts), len(terms)), np.float32)
+    for row, (_, part) in zip(matrix, parts):
+        at, weight = _vector(part, terms, weights)
         np.add.at(row, at, weight)
     basis = np.linalg.svd(matrix, full_matrices=False)[2].T
     vectors = matrix @ basis
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return LatentSpace(np.array(list(passages)), terms, weights, basis * weights[:, None], vectors)
+    return LatentSpace(np.array([item for item, _ in parts]), terms, weights, basis * weights[:, None], vectors)
 
 
-def _vector(passage: list[str], terms: dict[str, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A passage's terms and their weights, of unit length."""
-    at = np.array([terms[w] for w in passage if w in terms], np.int64)
+def _vector(piece: list[str], terms: dict[str, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A piece's terms and their weights, of unit length."""
+    at = np.array([terms[w] for w in piece], np.int64)
     weight = idf[at]
     return at, weight / max(float(np.linalg.norm(weight)), 1e-9)
 
@@ -168,12 +178,13 @@ def benchmark_leaks(df: DataFrame, benchmark: DataFrame, *, key: str = "doc_id",
                     item: str = "item_id", item_text: str = "text") -> DataFrame:
     """The benchmark passages found in whole texts: ``key, item_id, cosine, coverage``.
 
-    The benchmark is worked through in blocks of at most ``BLOCK_ITEMS`` passages. Null
+    The benchmark is worked through in blocks of about ``BLOCK_ITEMS`` passages or pieces. Null
     and empty texts hold nothing, and passages without a word are never found.
     """
     passages = benchmark.where(F.col(item_text).rlike(r"\w")).select(
         F.col(item).cast("long").alias("item"), F.col(item_text).alias("text"))
-    blocks = max(1, -(-passages.count() // BLOCK_ITEMS))
+    size = passages.agg(F.sum(F.ceil(F.size(F.split("text", r"\s+")) / WINDOW))).first()[0] or 0
+    blocks = max(1, -(-size // BLOCK_ITEMS))
     kind = df.schema[key].dataType.simpleString()
     schema = f"`{key}` {kind}, item_id long, cosine double, coverage double"
     texts = df.select(F.col(key), F.col(text).cast("string").alias("text"))
@@ -186,7 +197,7 @@ def benchmark_leaks(df: DataFrame, benchmark: DataFrame, *, key: str = "doc_id",
 
 
 def _prepare(texts: DataFrame, block: DataFrame) -> Passages:
-    rows = sorted(block.collect())  # a bounded block of short passages
+    rows = sorted(block.collect())  # a bounded block
     split = [words(r["text"]) for r in rows]
     total, counts = _document_counts(texts, {w for p in split for w in p})
     idf = {w: max(MIN_IDF, math.log((1 + total) / (1 + counts.get(w, 0)))) for p in split for w in p}
@@ -194,7 +205,8 @@ def _prepare(texts: DataFrame, block: DataFrame) -> Passages:
     for item, passage in enumerate(split):
         place = min(range(len(passage)), key=lambda i: counts.get(passage[i], 0))
         rarest.setdefault(passage[place], []).append((item, place))
-    spaces = [latent_space(dict(list(enumerate(split))[at:at + RANK]), idf) for at in range(0, len(split), RANK)]
+    parts = [(item, piece) for item, passage in enumerate(split) for piece in pieces(passage)]
+    spaces = [latent_space(parts[at:at + RANK], idf) for at in range(0, len(parts), RANK)]
     return Passages([r["item"] for r in rows], split, rarest, spaces)
 
 

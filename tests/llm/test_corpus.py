@@ -95,6 +95,15 @@ def test_a_full_block_of_reworded_benchmark_passages_is_found(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i // 10 * 10, i) for i in range(len(passages))}
 
 
+def test_long_benchmark_passages_are_found_reworded(spark):
+    passages = [[f"w{i}x{k}" for k in range(600)] for i in range(3)]
+    docs = [(i, " ".join("other" if k % 8 == 3 else w for k, w in enumerate(p))) for i, p in enumerate(passages)]
+    got = decontamination.benchmark_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(passages)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i, i) for i in range(3)}
+
+
 def test_patterns_of_personal_data():
     # Invented addresses and numbers.
     text = "a.b@c.org 10.0.0.256 10.0.0.25 4111 1111 1111 1111 +1 (555) 010-9999 x@y"

@@ -21,6 +21,7 @@ _FINER_CUT = re.compile(r"(?<=[^\W\d_])(?=[.,!|;:])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=
 class CachedTokenizer:
     """Encodes texts from a cache of pieces; one instance per worker process and vocabulary.
 
+    Texts that hold one of the vocabulary's added tokens are encoded whole, as a cut may split it.
     When the cache is full, the pieces not used since it was last half full are forgotten.
     """
 
@@ -28,6 +29,7 @@ class CachedTokenizer:
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_file(vocabulary)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -58,7 +60,12 @@ class CachedTokenizer:
             recent[piece] = np.array(coded.ids, np.uint32).tobytes()
 
     def encode(self, texts: list[str], group: int = 512) -> list[np.ndarray]:
-        """The ids of every text, without special tokens."""
+        """The ids of every text, without special tokens around it."""
+        whole = {i for i, t in enumerate(texts) if any(token in t for token in self.added)}
+        if whole:
+            others = iter(self.encode([t for i, t in enumerate(texts) if i not in whole], group))
+            return [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32) if i in whole
+                    else next(others) for i, t in enumerate(texts)]
         out = []
         for at in range(0, len(texts), group):
             split = [self.split(t) for t in texts[at:at + group]]

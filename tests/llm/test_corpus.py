@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tarmac.llm import decontamination, language_id, mixing, personal_data, sharding, simple8b, token_files, toxicity
+from tarmac.llm.tokens import CachedTokenizer
 
 
 def test_a_new_shard_only_takes_records(spark):
@@ -130,6 +131,19 @@ def test_simple8b_round_trip(top):
     assert simple8b.encode(values[:0])[0].size == 0
 
 
+def test_added_tokens_in_texts_keep_their_id(scratch_dir):
+    from tokenizers import Tokenizer, models, pre_tokenizers, trainers
+
+    plain = Tokenizer(models.BPE())
+    plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    plain.train_from_iterator(["one text, and another text"], trainers.BpeTrainer(
+        special_tokens=["<|endoftext|>"], initial_alphabet=pre_tokenizers.ByteLevel.alphabet(), show_progress=False))
+    plain.save(f"{scratch_dir}/vocabulary.json")
+    texts = ["one text", "a text<|endoftext|>another, text", "", "<|endoftext|>", "text|text <|end"]
+    got = CachedTokenizer(f"{scratch_dir}/vocabulary.json").encode(texts)
+    assert [ids.tolist() for ids in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary")
 def test_token_files_hold_the_ids_of_whole_texts(spark, odd_dir, scratch_dir):
     from tokenizers import Tokenizer

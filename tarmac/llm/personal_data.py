@@ -24,8 +24,10 @@ from tarmac.llm.storage import documents
 
 PATTERN_KINDS = ["email", "ip", "card", "phone"]
 LEARNED_KINDS = ["secret", "account"]
-#: Upper bound, in expectation, of the texts that the learned part is fitted on.
+#: Texts, in expectation, that show the learned part what is no personal data.
 TRAINING_TEXTS = 4000
+#: Most snippets that the learned part is fitted on.
+TRAINING_SNIPPETS = 3000
 #: Pieces in the longest candidate span.
 MAX_PIECES = 4
 
@@ -182,27 +184,39 @@ def _gold(text: str, region: list[tuple[int, int]]) -> set[tuple[int, int, int]]
 
 
 def train(df: DataFrame, *, key: str = "doc_id", text: str = "text", max_texts: int = TRAINING_TEXTS,
-          epochs: int = 12, rate: float = 0.1) -> SpanModel:
-    """Fit the model on snippets around digits from about ``max_texts`` texts, chosen by key hash.
+          max_snippets: int = TRAINING_SNIPPETS, epochs: int = 12, rate: float = 0.1) -> SpanModel:
+    """Fit the model on at most ``max_snippets`` snippets around digits.
 
-    Without any secret or account number in the sample, the model finds nothing.
+    All texts are searched for the seed patterns, so that rare kinds are learned too: up to
+    a quarter of the snippets hold a secret and as many an account number. The others come
+    from about ``max_texts`` texts, chosen by key hash. Without any secret or account number
+    in the texts, the model finds nothing.
     """
-    def snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = set()
-            for body in batch.column("text").to_pylist():
-                masked = _masked(body, pattern_spans(body))
-                for region in _regions(masked):
-                    if len(region) <= 12:
-                        out.add(masked[max(0, region[0][0] - 24):region[-1][1] + 4])
-            yield pa.RecordBatch.from_arrays([pa.array(sorted(out), pa.string())], names=["snippet"])
+    def draw(texts: DataFrame, limit: int, label: int = 0) -> list[str]:
+        def snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                out = set()
+                for body in batch.column("text").to_pylist():
+                    masked = _masked(body, pattern_spans(body))
+                    if label and not _SEEDS[label - 1][1].search(masked):
+                        continue
+                    for region in _regions(masked):
+                        if len(region) <= 12:
+                            out.add(masked[max(0, region[0][0] - 24):region[-1][1] + 4])
+                if label:
+                    out = {s for s in out if any(label == kind for r in _regions(s) for _, _, kind in _gold(s, r))}
+                yield pa.RecordBatch.from_arrays([pa.array(sorted(out), pa.string())], names=["snippet"])
+
+        return (texts.where(F.col(text).isNotNull()).select(F.col(text).alias("text"))
+                .mapInArrow(snippets, "snippet string").distinct()
+                .orderBy(F.md5("snippet")).limit(limit).toPandas()["snippet"].tolist())
 
     share = max_texts / max(1, df.count())
     chosen = df.where(F.pmod(F.xxhash64(F.lit("spans"), key), F.lit(1_000_003)) < share * 1_000_003)
-    rows = (chosen.where(F.col(text).isNotNull()).select(F.col(text).alias("text"))
-            .mapInArrow(snippets, "snippet string").distinct().toPandas()["snippet"])
+    seeded = [s for label in range(1, len(_SEEDS) + 1) for s in draw(df, max_snippets // 4, label)]
+    rows = list(dict.fromkeys(seeded + draw(chosen, max_snippets)))[:max_snippets]
     examples = []
-    for snippet in sorted(rows, key=lambda s: hashlib.md5(s.encode()).digest())[:3000]:
+    for snippet in sorted(rows, key=lambda s: hashlib.md5(s.encode()).digest()):
         for region in _regions(snippet):
             found, features = SpanModel.segments(snippet, region)
             examples.append((found, features, _gold(snippet, region), len(region)))

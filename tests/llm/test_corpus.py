@@ -123,6 +123,15 @@ def test_personal_data_where_most_splits_have_none(spark):
     assert all(r.spans == "" for r in got if r.doc_id is not None)
 
 
+def test_rare_secrets_are_learned(spark):
+    # Invented keys in a few of many texts.
+    keys = {i: f"x{i * 7919:07d}Qb{i * 104729:09d}Zt" for i in range(0, 4000, 500)}
+    docs = spark.createDataFrame([(i, f'api_key = "{keys[i]}"' if i in keys else f"gate {i % 90} at {i % 24}:15")
+                                  for i in range(4000)], "doc_id long, text string")
+    got = personal_data.find_personal_data(docs, personal_data.train(docs, max_texts=40)).where("spans != ''").collect()
+    assert {r.doc_id for r in got} == keys.keys() and all(r.spans.startswith("secret:") for r in got)
+
+
 @pytest.mark.parametrize("top", [2, 50_000, 2 ** 40, 2 ** 64 - 1])
 def test_simple8b_round_trip(top):
     values = np.random.default_rng(3).integers(0, top, 5001, dtype=np.uint64, endpoint=True)

@@ -1,7 +1,7 @@
 """Vectorised hashing of words and word sequences over Arrow text columns.
 
-Words are runs of bytes other than ASCII white space (``\\x20``, ``\\x09``-``\\x0D``),
-with A-Z lower-cased. Hashes are 64-bit and depend on the text alone.
+Words are runs of bytes other than ASCII white space (``\\x20``, ``\\x09``-``\\x0D``). Hashes
+are 64-bit and depend on the text alone.
 """
 
 from __future__ import annotations
@@ -73,15 +73,35 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each lower-cased word ``data[start:end]``."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """A 64-bit hash of each word ``data[start:end]``, lower-cased unless ``fold_case`` is off."""
+    table = _BYTE_VALUE[_LOWER] if fold_case else _BYTE_VALUE
     lengths = ends - starts
-    before = np.cumsum(lengths) - lengths
-    place = np.arange(lengths.sum()) - np.repeat(before, lengths)
-    values = _BYTE_VALUE[_LOWER[data[place + np.repeat(starts, lengths)]]]
-    return mix(np.add.reduceat(values * powers(int(lengths.max()))[place], before) + lengths.astype(np.uint64))
+    reach = np.cumsum(lengths)
+    out = np.zeros(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):  # in pieces of bounded size, of which a very long word is one
+        done = reach[first] - lengths[first]
+        last = max(first + 1, int(np.searchsorted(reach, done + BLOCK_BYTES, "right")))
+        if lengths[first] > BLOCK_BYTES:
+            last, out[first] = first + 1, _long_word_sum(table, data[starts[first]:ends[first]])
+        else:
+            size = lengths[first:last]
+            before = np.cumsum(size) - size
+            place = np.arange(size.sum()) - np.repeat(before, size)
+            values = table[data[place + np.repeat(starts[first:last], size)]]
+            out[first:last] = np.add.reduceat(values * powers(int(size.max()))[place], before)
+        first = last
+    return mix(out + lengths.astype(np.uint64))
+
+
+def _long_word_sum(table: np.ndarray, word: np.ndarray) -> np.uint64:
+    """The sum of a word's byte values times powers of the base, computed piece by piece."""
+    steps, total = powers(BLOCK_BYTES), 0
+    for at in range(0, len(word), BLOCK_BYTES):
+        part = table[word[at:at + BLOCK_BYTES]]
+        total += int((part * steps[:len(part)]).sum(dtype=np.uint64)) * pow(_BASE, at, 2 ** 64)
+    return np.uint64(total % 2 ** 64)
 
 
 def sequence_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -14,8 +14,9 @@ from tarmac.plans.airports import named_top_airports
 from tarmac.session import run_dir
 from tarmac.sources import exchange, store
 from tarmac.sources.codes import airline_names
-from tarmac.sources.extracts import parse_extract_lines, read_extract_files
+from tarmac.sources.extracts import parse_extract_lines
 from tarmac.sources.flight_table import load_extracts, read_quarantine, append_lines
+from tarmac.sources.lines import read_numbered_lines
 from tarmac.sources.tables import flights as read_flights, read_table
 
 SCORED = ["num_flights", "delay_sum", "delay_sq_sum", "max_delay", "mean_delay", "score"]
@@ -39,7 +40,7 @@ def load_extract_files(spark: SparkSession, csv_dir: str, dialect: str = "backsl
     table is returned, read back.
     """
     table = run_dir(spark, "flight_table")
-    return load_extracts(spark, read_extract_files(spark, csv_dir), table, dialect)
+    return load_extracts(spark, read_numbered_lines(spark, csv_dir), table, dialect)
 
 
 def flight_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,32 @@ def unique_carrier_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.unique_carrier_lookup(read_table(spark, data_dir, "unique_carrier_codes"))
 
 
+def code_file_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """All four lookups from the plain CSV code files in ``folder``: ``kind, code, name, detail``.
+
+    ``detail`` is an airline's abbreviation or an airport's location.
+    """
+    raw = {table: codes.read_code_file(spark, f"{folder}/{name}") for table, name in codes.CODE_FILES.items()}
+    none = F.lit(None).cast("string")
+    parts = [("airline", codes.airline_lookup(raw["airline_codes"]), "name", F.col("abbreviation")),
+             ("airport", codes.airport_lookup(raw["airport_codes"]), "name", F.col("location")),
+             ("world_area", codes.world_area_lookup(raw["world_areas"]), "description", none),
+             ("unique_carrier", codes.unique_carrier_lookup(raw["unique_carrier_codes"]), "description", none)]
+    return reduce(DataFrame.unionByName, [
+        lookup.select(F.lit(kind).alias("kind"), F.col("code").cast("string").alias("code"), F.col(name).alias("name"),
+                      detail.alias("detail")) for kind, lookup, name, detail in parts])
+
+
+def zipped_code_lookups(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
+    """The airline and airport lookups from the zip archives in ``folder``: ``kind, code, name, detail``."""
+    airlines, airports = (codes.read_zipped_code_file(spark, folder, codes.CODE_FILES[table], pattern)
+                          for table in ("airline_codes", "airport_codes"))
+    return (codes.airline_lookup(airlines).select(F.lit("airline").alias("kind"), "code", "name",
+                                                  F.col("abbreviation").alias("detail"))
+            .unionByName(codes.airport_lookup(airports).select(F.lit("airport").alias("kind"), "code", "name",
+                                                               F.col("location").alias("detail"))))
+
+
 def airline_search(spark: SparkSession, data_dir: str, abbreviation: str | None = None,
                    name: str | None = None) -> DataFrame:
     """Airlines whose abbreviation or name equals the given text (no terms: no rows)."""

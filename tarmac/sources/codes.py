@@ -9,17 +9,48 @@ colon-separated parts count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import description_part, integer_text, trim_blank
 from tarmac.operators.maintenance import latest_per_key
+from tarmac.sources.zipped import read_zipped_csv
 
 # The airport file names its catch-all code without a colon.
 UNKNOWN_AIRPORT_CODE = 99999
 UNKNOWN_AIRPORT_NAME = "Unknown Point"
 
 
+#: The published code files, by the table that each holds.
+CODE_FILES = {
+    "airline_codes": "L_AIRLINE_ID.csv",
+    "airport_codes": "L_AIRPORT_ID.csv",
+    "world_areas": "L_WORLD_AREA_CODES.csv",
+    "unique_carrier_codes": "L_UNIQUE_CARRIERS.csv",
+}
+RAW_COLUMNS = "code string, description string"
+
+
+def read_code_file(spark: SparkSession, path: str) -> DataFrame:
+    """``code, description, line_no`` of a plain CSV code file, or of a folder of its parts.
+
+    The first line of each file is a header. Fields come through unchanged: quoted line breaks stay,
+    and empty text doesn't become null. ``line_no`` orders the lines; parts follow by name.
+    """
+    rows = spark.read.schema(RAW_COLUMNS).csv(
+        path, header=True, multiLine=True, lineSep="\n", quote='"', escape='"', nullValue="\0", emptyValue="",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    part = F.col("_metadata.file_path")
+    return rows.select("code", "description", F.struct(
+        F.length(part).alias("length"), part.alias("part"), F.monotonically_increasing_id().alias("row")).alias("line_no"))
+
+
+def read_zipped_code_file(spark: SparkSession, path: str, member: str, pattern: str = "*.zip") -> DataFrame:
+    """``code, description, line_no`` of a code file spread over zip archives, whose lines follow by archive name."""
+    rows = read_zipped_csv(spark, path, member, RAW_COLUMNS, pattern=pattern)
+    return rows.select("code", "description", F.struct("archive", "record_no").alias("line_no"))
+
+
 def _integer_coded(raw: DataFrame) -> DataFrame:
     keyed = (raw.select(integer_text("code", trim=True).alias("code"), "description", "line_no")
              .where(F.col("code").isNotNull()))

@@ -213,18 +213,3 @@ def quarantine_lines(lines: DataFrame, dialect: str = "backslash") -> DataFrame:
     classified = classify_lines(others, dialect)
     return (classified.where(F.col("kind").isin(*QUARANTINE_REASONS))
             .select("file_name", "line_no", "line", F.col("kind").alias("reason")))
-
-
-def read_extract_files(spark, path: str) -> DataFrame:
-    """Read raw extract CSV files as ``(file_name, line_no, line)`` rows.
-
-    Each file is read whole so that line numbers are exact; monthly extracts
-    are at most a few hundred megabytes, and the files are spread over tasks.
-    """
-    files = (spark.read.format("text").option("wholetext", "true").load(path)
-             .select(F.col("_metadata.file_name").alias("file_name"),
-                     # a final newline ends the last line; it does not start a new one
-                     F.regexp_replace("value", r"\n\z", "").alias("value")))
-    exploded = files.select(
-        "file_name", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

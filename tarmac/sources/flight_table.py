@@ -5,7 +5,7 @@ Layout under a table folder ``T``:
 * ``T/flights``     typed flights, partitioned by ``year`` and ``month``
 * ``T/quarantine``  malformed lines with their reason
 * ``T/files``       the file-number registry, one folder per load or batch
-* ``T/loaded``      the extract files of every finished load or batch, written last
+* ``T/loaded``      the line ranges of every finished load or batch, written last
 
 Readers see finished loads only, so what a stopped load leaves behind never counts.
 
@@ -19,14 +19,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tarmac.sources.extracts import parse_extract_lines, quarantine_lines
 from tarmac.sources.store import read_if_present
-from tarmac.sources.tables import EXTRACT_FIELDS
+from tarmac.sources.tables import EXTRACT_FIELDS, EXTRACT_LINE_SCHEMA, FLIGHT_SCHEMA
 
 LOADED_COLUMNS = ["flight_id", "file_name", "line_no", *EXTRACT_FIELDS]
+FLIGHT_TABLE_SCHEMA = StructType([StructField("flight_id", LongType()), *EXTRACT_LINE_SCHEMA.fields[:2],
+                                  *[FLIGHT_SCHEMA[name] for name in EXTRACT_FIELDS]])
+QUARANTINE_SCHEMA = StructType([*EXTRACT_LINE_SCHEMA.fields]).add("reason", "string")
+#: Loaded lines are recorded in blocks of so many.
+LINE_BLOCK = 1 << 20
 
 
 def file_numbers(spark: SparkSession, lines: DataFrame, table: str, tag: str) -> DataFrame:
@@ -79,42 +85,66 @@ def append_lines(spark: SparkSession, lines: DataFrame, table: str, tag: str | N
     # (extract files are monthly, so mostly one), sorted locally by the writer.
     quarantined.write.mode(mode).parquet(f"{table}/quarantine/{target}")
     flights.write.mode(mode).partitionBy("year", "month").parquet(f"{table}/flights/{target}")
-    finish_load(numbers, f"{table}/loaded/{target}")
+    finish_load(lines, f"{table}/loaded/{target}")
 
 
-def finish_load(numbers: DataFrame, path: str) -> None:
-    """Record the files of a load, which makes its flights and quarantined lines count."""
-    numbers.select("file_name").write.mode("overwrite").parquet(path)
+def finish_load(lines: DataFrame, path: str) -> None:
+    """Record the lines of a load, which makes its flights and quarantined lines count."""
+    line_ranges(lines).write.mode("overwrite").parquet(path)
+
+
+def line_ranges(lines: DataFrame) -> DataFrame:
+    """The lines of each file as runs without gaps: ``file_name, block, first_line, last_line``.
+
+    Runs end at multiples of ``LINE_BLOCK``, so that no task has to sort more lines than that.
+    """
+    numbers = lines.select("file_name", _block().alias("block"), "line_no").distinct()
+    place = F.row_number().over(Window.partitionBy("file_name", "block").orderBy("line_no"))
+    return (numbers.withColumn("gaps", F.col("line_no") - place).groupBy("file_name", "block", "gaps")
+            .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")).drop("gaps"))
+
+
+def _block() -> Column:
+    return F.floor(F.col("line_no") / LINE_BLOCK)
 
 
 def load_extracts(spark: SparkSession, lines: DataFrame, table: str,
                   dialect: str = "backslash") -> DataFrame:
-    """Load extract lines into the flight table, skipping files already loaded.
+    """Load extract lines into the flight table, skipping lines already loaded.
 
     If a load stops before its end, nothing of it counts and the next load picks
-    the same files up again; files loaded earlier are skipped, so nothing is
-    lost or loaded twice. A file counts as loaded with all its lines: ones that are
-    added to it later are not read.
+    the same lines up again. Lines that were added to a file since it was loaded are
+    loaded like those of a new file, so nothing is lost or loaded twice.
     """
-    loaded = read_if_present(spark, f"{table}/loaded")
-    if loaded is not None:
-        lines = lines.join(loaded.select("file_name").distinct(), on="file_name",
-                           how="left_anti")
+    tags = finished_tags(spark, table)
+    if tags:
+        loaded = spark.read.parquet(f"{table}/loaded").where(F.col("tag").isin(tags)).alias("r")
+        known = ((F.col("l.file_name") == F.col("r.file_name")) & (_block() == F.col("r.block"))
+                 & F.col("l.line_no").between(F.col("r.first_line"), F.col("r.last_line")))
+        lines = lines.alias("l").join(loaded, known, "left_anti")
     append_lines(spark, lines, table, dialect=dialect)
     return read_flight_table(spark, table)
 
 
 def read_flight_table(spark: SparkSession, table: str) -> DataFrame:
-    """The loaded flights in their column order."""
-    return _finished(spark, table, "flights").select(*LOADED_COLUMNS)
+    """The loaded flights in their column order; none before the first finished load."""
+    return _finished(spark, table, "flights", FLIGHT_TABLE_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
     """The quarantined lines with their reason."""
-    return _finished(spark, table, "quarantine").select("file_name", "line_no", "line", "reason")
+    return _finished(spark, table, "quarantine", QUARANTINE_SCHEMA)
+
+
+def finished_tags(spark: SparkSession, table: str) -> list[str]:
+    """The tags of finished loads and batches, of which there is one for each."""
+    loaded = read_if_present(spark, f"{table}/loaded")
+    return [] if loaded is None else [r["tag"] for r in loaded.select("tag").distinct().collect()]
 
 
-def _finished(spark: SparkSession, table: str, part: str) -> DataFrame:
-    """Rows of ``part`` that finished loads wrote; folders of other loads are not read."""
-    tags = spark.read.parquet(f"{table}/loaded").select("tag").distinct()
-    return spark.read.parquet(f"{table}/{part}").join(tags, on="tag", how="left_semi")
+def _finished(spark: SparkSession, table: str, part: str, schema: StructType) -> DataFrame:
+    """Rows of ``part`` that finished loads wrote; the folders of other loads are not read."""
+    tags = finished_tags(spark, table)
+    if not tags:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{table}/{part}").where(F.col("tag").isin(tags)).select(schema.names)

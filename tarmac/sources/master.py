@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import integer_text
 from tarmac.operators.maintenance import latest_per_key
-from tarmac.sources.extracts import read_extract_files, strip_carriage_return
+from tarmac.sources.extracts import strip_carriage_return
+from tarmac.sources.lines import read_numbered_lines
 from tarmac.sources.tables import AIRPORT_SCHEMA, CARRIER_SCHEMA
 
 # 0-based positions of the airport master file's fields; positions 15-23 hold
@@ -43,7 +44,7 @@ def _typed(field: Column, kind: str) -> Column:
 
 def _read_master_file(spark: SparkSession, path: str, schema, positions: dict, width: int,
                       key: str) -> DataFrame:
-    lines = read_extract_files(spark, path)
+    lines = read_numbered_lines(spark, path)
     ddl = ", ".join(f"f{i} STRING" for i in range(width))
     rows = lines.select("line_no", F.from_csv(strip_carriage_return(F.col("line")), ddl, {"escape": '"'}).alias("r"))
     kinds = {f.name: f.dataType.typeName() for f in schema.fields}

@@ -2,75 +2,69 @@
 
 Spark's CSV reader does not open zip archives, so the archives are loaded as
 binary files (one row per archive, spread over tasks) and a pandas function
-unpacks the named member of each; the member's text lines are then parsed by
-Spark's own ``from_csv``. A missing member gives no rows.
+unpacks the named member of each, piece by piece. Only the packed archive is
+ever held whole. A missing member gives no rows.
 """
 
 from __future__ import annotations
 
+import csv
 import io
 import sys
 import zipfile
+from collections.abc import Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-MEMBER_LINE_SCHEMA = StructType([
-    StructField("archive", StringType()),
-    StructField("line_no", LongType()),
-    StructField("line", StringType()),
-])
-
-
-def member_text_lines(text: str) -> list[str]:
-    """Lines of a member: split on newlines only, one trailing carriage return dropped."""
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    return [line[:-1] if line.endswith("\r") else line for line in lines]
-
-
-def _member_lines(member: str, encoding: str):
-    def unpack(batches):
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    names = {info.filename.rsplit("/", 1)[-1]: info.filename
-                             for info in archive.infolist() if not info.is_dir()}
-                    if member not in names:
-                        continue
-                    text = archive.read(names[member]).decode(encoding)
-                lines = member_text_lines(text)
-                # One frame per archive keeps memory bounded by the largest member.
-                yield pd.DataFrame({"archive": [path] * len(lines),
-                                    "line_no": range(1, len(lines) + 1), "line": lines})
+from pyspark.sql.types import StructType
+
+#: Records handed to Spark at once.
+PIECE = 10_000
+
+
+def _open_member(archive: zipfile.ZipFile, member: str) -> io.BufferedIOBase | None:
+    """The file called ``member`` in any folder of the archive."""
+    for info in archive.infolist():
+        if not info.is_dir() and info.filename.rsplit("/", 1)[-1] == member:
+            return archive.open(info)
+    return None
+
+
+def _records(member: str, encoding: str):
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(sys.maxsize)
+        for path, content in ((p, c) for batch in batches for p, c in zip(batch["path"], batch["content"])):
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                found = _open_member(archive, member)
+                if found is None:
+                    continue
+                # Python's reader keeps line breaks inside quotes, which end a record elsewhere.
+                rows = csv.reader(io.TextIOWrapper(found, encoding, newline=""))
+                for piece in batched(enumerate(rows, 1), PIECE):
+                    numbers, fields = zip(*piece)
+                    yield pd.DataFrame({"archive": path, "record_no": numbers, "fields": fields})
     return unpack
 
 
-def read_zipped_lines(spark: SparkSession, path: str, member: str,
-                      encoding: str = "utf-8") -> DataFrame:
-    """``archive, line_no, line`` of member ``member`` in every zip under ``path``."""
-    archives = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
-                .option("recursiveFileLookup", "true")
-                .load(path).select("path", "content"))
-    return archives.mapInPandas(_member_lines(member, encoding), MEMBER_LINE_SCHEMA)
-
-
-def read_zipped_csv(spark: SparkSession, path: str, member: str, schema: str,
-                    header: bool = True, options: dict | None = None) -> DataFrame:
-    """Typed rows of CSV member ``member`` in every zip under ``path``.
+def read_zipped_csv(spark: SparkSession, path: str, member: str, schema: str, header: bool = True,
+                    pattern: str = "*.zip", encoding: str = "utf-8-sig") -> DataFrame:
+    """``archive, record_no`` and the columns of ``schema`` from CSV member ``member`` of every archive.
 
-    ``options`` are CSV options of ``from_csv`` (for example ``escape``).
+    Archives are the files under ``path`` whose name matches ``pattern``. Quotes inside quoted fields
+    are doubled, backslashes are ordinary, and empty text stays empty. Missing fields are null, and so is
+    text that isn't of the column's type.
     """
-    lines = read_zipped_lines(spark, path, member)
+    archives = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+                .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    records = archives.mapInPandas(_records(member, encoding), "archive string, record_no long, fields array<string>")
     if header:
-        lines = lines.where(F.col("line_no") > 1)
-    parsed = lines.select("archive", "line_no",
-                          F.from_csv(F.col("line"), schema, options or {}).alias("row"))
-    return parsed.select("archive", "line_no", "row.*")
+        records = records.where(F.col("record_no") > 1)
+    columns = [F.get("fields", F.lit(i)).try_cast(f.dataType).alias(f.name)
+               for i, f in enumerate(StructType.fromDDL(schema).fields)]
+    return records.where(F.size("fields") > 0).select("archive", "record_no", *columns)
 
 
 # Ship this module's code with the pandas functions that use it, so executors

@@ -237,7 +237,7 @@ def test_carrier_history(spark, odd_dir):
 
 
 def test_extract_files_read_with_line_numbers(spark, scratch_dir):
-    from tarmac.sources.extracts import read_extract_files
+    from tarmac.sources.lines import read_numbered_lines
 
     folder = f"{scratch_dir}/extracts"
     import os
@@ -247,7 +247,7 @@ def test_extract_files_read_with_line_numbers(spark, scratch_dir):
         f.write("Year,Month\n2008,1\n\n2008,1,x\n")
     with open(f"{folder}/ontime_2008_02.csv", "w", newline="") as f:
         f.write("Year,Month\r\n2008,2\r\n")
-    got = sorted(tuple(r) for r in read_extract_files(spark, folder).collect())
+    got = sorted(tuple(r) for r in read_numbered_lines(spark, folder).collect())
     assert got == [
         ("ontime_2008_01.csv", 1, "Year,Month"), ("ontime_2008_01.csv", 2, "2008,1"),
         ("ontime_2008_01.csv", 3, ""), ("ontime_2008_01.csv", 4, "2008,1,x"),

@@ -32,7 +32,17 @@ def exact_percentile(values: DataFrame, keys: list[str], value: str, q: float,
     the delay summary (``delay_sum, delay_sq_sum, max_delay``) comes from the
     same histogram, so one scan yields every measure.
     """
-    hist = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("flights"))
+    return percentile_of_counts(counts, keys, value, q, late_threshold, with_summary)
+
+
+def percentile_of_counts(counts: DataFrame, keys: list[str], value: str, q: float,
+                         late_threshold: int | None = None, with_summary: bool = False) -> DataFrame:
+    """The same from a histogram, with one row per key and value and its number of ``flights``.
+
+    Histograms of disjoint rows merge by adding the numbers, so percentiles can be kept current.
+    """
+    hist = counts.select(*keys, value, F.col("flights").alias("_c"))
     by_group = Window.partitionBy(*keys)
     running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     staged = (hist.withColumn("_cum", F.sum("_c").over(running))

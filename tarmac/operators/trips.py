@@ -99,9 +99,26 @@ def _per_half(legs: DataFrame, value: Column) -> DataFrame:
             .agg(value, F.max("morning").alias("is_morning")))
 
 
+def best_half_day_legs(flights: DataFrame, year: int = 2008, gap_days: int = 2) -> DataFrame:
+    """The ``best`` flight per origin, destination, date and half-day of trips that start in ``year``.
+
+    The best legs of disjoint flights merge by taking the least again, see :func:`merged_legs`.
+    """
+    return _per_half(_both_halves(flights, year, gap_days), F.min(_pick()).alias("best"))
+
+
+def merged_legs(legs: DataFrame) -> DataFrame:
+    """The best of the legs that several batches of flights offer for the same half-day."""
+    return _per_half(legs, F.min("best").alias("best"))
+
+
 def best_two_leg_trips(flights: DataFrame, year: int = 2008, gap_days: int = 2) -> DataFrame:
     """One row per (X, Y, Z, start date in ``year``) with both legs present."""
-    best = _per_half(_both_halves(flights, year, gap_days), F.min(_pick()).alias("best"))
+    return paired_legs(best_half_day_legs(flights, year, gap_days), gap_days)
+
+
+def paired_legs(best: DataFrame, gap_days: int = 2) -> DataFrame:
+    """The trips that morning legs and the afternoon legs ``gap_days`` later make."""
     leg1 = best.where(F.col("is_morning")).select(
         F.col("origin_airport_id"), F.col("dest_airport_id").alias("stop_airport_id"),
         F.col("flight_date").alias("leg1_date"),

@@ -10,6 +10,7 @@ from tarmac.functions.text import airport_report_line
 from tarmac.operators.distribution import powerlaw_fit, rank_frequency, rank_size_fits
 from tarmac.operators.lookups import unknown_airport, with_name
 from tarmac.operators.measures import delay_measures, rank_groups
+from tarmac.operators.network import network_importance
 from tarmac.operators.rankings import rank_all, top_n
 from tarmac.operators.stats import completed_flights as keep_completed
 from tarmac.operators.traffic import (
@@ -112,6 +113,11 @@ def airport_popularity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_size_fits(rank_frequency(_traffic(spark, data_dir)))
 
 
+def airport_network_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each airport is in the route network, links from central airports counting for more."""
+    return network_importance(read_flights(spark, data_dir), run_dir(spark, "network_importance"))
+
+
 def popularity_powerlaw_mle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discrete power-law fit of airport traffic with the cutoff chosen by KS distance."""
     return powerlaw_fit(_traffic(spark, data_dir))

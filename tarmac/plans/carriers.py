@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.text import carrier_report_line
 from tarmac.operators.maintenance import find_by_keys
 from tarmac.operators.measures import delay_measures, measure_columns, rank_groups
-from tarmac.operators.percentiles import approx_percentile, delay_values, exact_percentile
+from tarmac.operators.percentiles import approx_percentile, delay_values, exact_percentile, percentile_of_counts
 from tarmac.operators.rankings import top_n
 from tarmac.operators.stats import (
     delay_stats, merge_delay_stats, scored_delay_stats, with_delay_score,
@@ -18,7 +18,7 @@ from tarmac.operators.stats import (
 from tarmac.operators.traffic import flight_outcomes
 from tarmac.operators.lookups import unknown_airline, with_name
 from tarmac.session import run_dir
-from tarmac.sources import exchange, store
+from tarmac.sources import exchange, increments
 from tarmac.sources.codes import airline_names
 from tarmac.sources.master import carrier_decode
 from tarmac.sources.tables import flights as read_flights, read_table
@@ -126,21 +126,16 @@ def refresh_carrier_stats(spark: SparkSession, flights: DataFrame, folder: str)
     record don't count, so no file is counted twice or lost. Returns the merged
     summary with mean and score.
     """
-    merged = store.read_if_present(spark, f"{folder}/merged_files")
-    if merged is not None:
-        known = merged.select(F.col("source_file").alias("known_file"))
-        flights = flights.join(known, F.col("source_file").eqNullSafe(F.col("known_file")), "left_anti")
-    refresh = f"refresh=r{uuid.uuid4().hex}"
-    delay_stats(flights, ["source_file", "airline_id"]).write.parquet(f"{folder}/partials/{refresh}")
-    flights.select("source_file").distinct().write.parquet(f"{folder}/merged_files/{refresh}")
+    flights = increments.new_flights(spark, flights, folder)
+    refresh = increments.next_refresh(spark, folder)
+    increments.write_part(delay_stats(flights, ["source_file", "airline_id"]), folder, "partials", refresh)
+    increments.finish_refresh(flights, folder, refresh)
     return stored_carrier_stats(spark, folder)
 
 
 def stored_carrier_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The current merged summary of a refresh store, with mean and score."""
-    finished = spark.read.parquet(f"{folder}/merged_files").select("refresh").distinct()
-    partials = spark.read.parquet(f"{folder}/partials").join(finished, on="refresh", how="left_semi")
-    merged = merge_delay_stats(partials, ["airline_id"])
+    merged = merge_delay_stats(increments.read_part(spark, folder, "partials"), ["airline_id"])
     return with_delay_score(merged).select("airline_id", *SCORED)
 
 
@@ -149,6 +144,45 @@ def carrier_stats_incremental_refresh(spark: SparkSession, data_dir: str) -> Dat
     return refresh_carrier_stats(spark, read_flights(spark, data_dir), run_dir(spark, "carrier_stats_store"))
 
 
+PERCENTILE_KINDS = {"carrier": ["airline_id"], "route": ["origin_airport_id", "dest_airport_id"],
+                    "route_carrier": ["origin_airport_id", "dest_airport_id", "airline_id"]}
+PERCENTILE_KEYS = PERCENTILE_KINDS["route_carrier"]
+
+
+def refresh_delay_percentiles(spark: SparkSession, flights: DataFrame, folder: str) -> DataFrame:
+    """Merge the arrival delays of new extract files into the store and return all percentiles.
+
+    The store holds, for every refresh, how many flights of an airline on a route had each delay. These
+    counts add up exactly, so no older file is read again.
+    """
+    flights = increments.new_flights(spark, flights, folder)
+    refresh = increments.next_refresh(spark, folder)
+    counts = delay_values(flights).groupBy(*PERCENTILE_KEYS, "arr_delay").agg(F.count(F.lit(1)).alias("flights"))
+    increments.write_part(counts, folder, "delays", refresh)
+    increments.finish_refresh(flights, folder, refresh)
+    return stored_delay_percentiles(spark, folder)
+
+
+def stored_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """True 95th percentile and late share per airline, route, and airline on a route, from stored counts."""
+    stored = increments.read_part(spark, folder, "delays")
+    results = []
+    for kind, keys in PERCENTILE_KINDS.items():
+        counts = stored.groupBy(*keys, "arr_delay").agg(F.sum("flights").alias("flights"))
+        found = percentile_of_counts(counts, keys, "arr_delay", 0.95, late_threshold=15)
+        ids = [F.col(k) if k in keys else F.lit(None).cast("int").alias(k) for k in PERCENTILE_KEYS]
+        results.append(found.select(F.lit(kind).alias("kind"), *ids, "num_flights", F.col("p").alias("p95_delay"), "late_share"))
+    return reduce(DataFrame.unionByName, results)
+
+
+def delay_percentile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay percentiles kept current: the stored history first, then the latest extract file."""
+    flights, folder = read_flights(spark, data_dir), run_dir(spark, "delay_percentiles")
+    latest = flights.agg(F.max("source_file")).first()[0]
+    refresh_delay_percentiles(spark, flights.where(F.col("source_file") < F.lit(latest)), folder)
+    return refresh_delay_percentiles(spark, flights, folder)
+
+
 def flying_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current carrier decode rows of exactly the airlines present in flights."""
     decode = carrier_decode(read_table(spark, data_dir, "carriers"))

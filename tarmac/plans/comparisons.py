@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from tarmac.operators.percentiles import delay_values
 from tarmac.operators.rankings import rank_all, top_n_per_group
 from tarmac.session import run_dir
 from tarmac.sources import store
-from tarmac.sources.tables import flights as read_flights
+from tarmac.sources.master import airport_versions
+from tarmac.sources.tables import flights as read_flights, read_table
 
 ROUTE = ["origin_airport_id", "dest_airport_id"]
 FLIGHT_KEY = ["year", "month", "day_of_month", "airline_id", "flight_number", *ROUTE, "crs_dep_time"]
@@ -119,3 +122,76 @@ def late_arrival_prediction(spark: SparkSession, data_dir: str, prior_flights: i
         predicted = predicted.join(factor, feature, "left").withColumn("chance", F.col("chance") * known).drop("factor")
     chance = F.least(F.greatest("chance", F.lit(0.001)), F.lit(0.999))
     return predicted.where(F.lit(bool(flights))).select(*FLIGHT_KEY, "flights", "late_flights", chance.alias("late_probability"))
+
+
+#: What may make a flight late on average, from the general to the particular.
+DELAY_FACTORS = [["airline_id"], ["origin_airport_id"], ["dest_airport_id"], ROUTE, [*ROUTE, "airline_id"]]
+
+
+def route_carrier_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each airline is likely to arrive on each route in the latest year, learned from the years before.
+
+    The expected delay is the average of the earlier years plus an effect of the airline, each airport,
+    the route and the airline on the route, each fitted to what the ones before leave unexplained. An
+    effect is drawn towards zero by as much as chance alone could explain: the fewer flights a group has, and
+    the less groups of its kind differ, the stronger. So an airline with few flights on a route ranks close to
+    how it does elsewhere. Without an earlier year there are no rows.
+    """
+    done = delay_values(read_flights(spark, data_dir))
+    latest = done.agg(F.max("year")).first()[0]
+    earlier, delay = F.col("year") < F.lit(latest), F.col("arr_delay")
+    path = run_dir(spark, "route_carrier_outlook") + "/cells"
+    store.write_table(done.groupBy(*ROUTE, "airline_id").agg(
+        F.count(F.when(earlier, 1)).alias("n"), F.coalesce(F.sum(F.when(earlier, delay)), F.lit(0)).alias("total"),
+        F.coalesce(F.sum(F.when(earlier, delay * delay)), F.lit(0)).alias("squares"),
+        F.count(F.when(~earlier, 1)).alias("flights"), F.avg(F.when(~earlier, delay)).alias("mean_delay")), path)
+    cells = spark.read.parquet(path)  # one row per airline and route
+    n, total, noise, groups = cells.where("n > 0").agg(
+        F.sum("n"), F.sum("total"), F.sum(F.col("squares") - F.col("total") * F.col("total") / F.col("n")), F.count("n")).first()
+    variance = noise / max(n - groups, 1) if n else 0.0
+    cells = cells.withColumn("expected_delay", F.lit(total / n if n else 0.0))
+    for keys in DELAY_FACTORS:
+        group = Window.partitionBy(*keys)
+        cells = (cells.withColumn("size", F.sum("n").over(group))
+                 .withColumn("excess", F.sum(F.col("total") - F.col("n") * F.col("expected_delay")).over(group)))
+        share = F.col("n") / F.col("size")  # so that each group counts once
+        spread, groups = cells.where("size > 0").agg(
+            F.sum(share * F.col("excess") * F.col("excess") / F.col("size")), F.sum(share)).first()
+        differ = (spread - groups * variance) / n if n else 0.0
+        if differ > 0:
+            cells = cells.withColumn("expected_delay", F.col("expected_delay") + F.col("excess") / (
+                F.col("size") + F.lit(variance / differ)))
+    ranked = rank_all(cells.where((F.col("flights") > 0) & F.lit(bool(n))),
+                      [F.col("expected_delay").asc(), F.col("airline_id").asc()], within=ROUTE)
+    return ranked.select(*ROUTE, "airline_id", F.col("rank").cast("int").alias("rank"), "flights", "mean_delay", "expected_delay")
+
+
+CUBE_TIMES = [["year", "month"], ["year"], []]
+CUBE_SIDES = ["airline_id", "origin_state", "dest_state"]
+
+
+def punctuality_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, cancellations and delays by time, airline and the states of both airports, with all subtotals.
+
+    A null column is totalled over. Airports without a state, or missing from the master, are in ``(none)``.
+    The flights are reduced to one row per month, airline and airport pair before states are
+    looked up and the 24 kinds of totals are formed.
+    """
+    versions = airport_versions(read_table(spark, data_dir, "airports")).select("airport_seq_id", "state_code")
+    arrived = completed() & F.col("arr_delay").isNotNull()
+    measures = {
+        "scheduled": F.count(F.lit(1)), "cancelled": F.count(F.when(F.col("cancelled"), 1)),
+        "diverted": F.count(F.when(F.col("diverted") & ~F.col("cancelled"), 1)), "arrivals": F.count(F.when(arrived, 1)),
+        "delay_sum": F.coalesce(F.sum(F.when(arrived, F.col("arr_delay"))), F.lit(0)),
+        "late": F.count(F.when(arrived & (F.col("arr_delay") >= LATE_MINUTES), 1))}
+    base = read_flights(spark, data_dir).groupBy(
+        "year", "month", "airline_id", "origin_airport_seq_id", "dest_airport_seq_id").agg(
+        *[m.alias(name) for name, m in measures.items()])
+    for side in ("origin", "dest"):
+        base = base.join(versions.toDF(f"{side}_airport_seq_id", f"{side}_state"), f"{side}_airport_seq_id", "left").withColumn(
+            f"{side}_state", F.coalesce(f"{side}_state", F.lit("(none)")))
+    keys = ["year", "month", *CUBE_SIDES]
+    base = base.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    kinds = [[*time, *sides] for time in CUBE_TIMES
+             for size in range(len(CUBE_SIDES) + 1) for sides in combinations(CUBE_SIDES, size)]
+    return base.groupingSets(kinds, *keys).agg(*[F.sum(m).alias(m) for m in measures]).where("scheduled > 0").select(*keys, *measures)

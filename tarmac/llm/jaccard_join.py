@@ -9,8 +9,9 @@ the rest (suffix filter) leave room for enough common shingles. Each remaining
 pair is verified once on the full sets.
 
 Large groups of similar texts are never expanded into all their pairs: each text
-is first compared with one leader, a few times with different leaders, and then only
-with texts that its links so far don't reach. No link between different groups is
+is first compared with one leader, the text whose prefix is shared most widely around it,
+such as the original of many reworked copies, and then only with texts that its links so far
+don't reach. No link between different groups is
 missed by that.
 """
 
@@ -29,11 +30,11 @@ from tarmac.llm.words import mix, sequence_hashes, text_blocks, word_hashes, wor
 
 #: Words in a shingle.
 SHINGLE = 5
-#: Shingles in more than this share of the documents count as frequent and sort last.
-#: It bounds their number, and so the list that is sent to every task.
-FREQUENT = 0.001
+#: Cells of the table of frequencies that orders the shingles. It is sent to every task, two bytes a cell,
+#: whatever the size of the corpus. Shingles that share a cell count as equally frequent.
+CELLS = 1 << 21
 #: How often each text is compared with one leader before the remaining pairs are listed.
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
 
 _FITS = ("5 * least(x.n, y.n) >= 4 * greatest(x.n, y.n) "  # length filter
          "AND 9 * (1 + least(x.n - x.place, y.n - y.place)) >= 4 * (x.n + y.n)")  # positional filter
@@ -62,39 +63,50 @@ def _sketch(grams: np.ndarray) -> bytes:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per text with the size and signature of its set, and rows with locally frequent shingles."""
-    held, rows = [], 0
+    """A row per text with the size and signature of its set, and rows with shingles that several sets hold."""
+    held, size, seen = [], 0, set()
 
-    def frequent() -> pa.RecordBatch:
+    def repeated() -> pa.RecordBatch:
         grams, counts = np.unique(np.concatenate(held), return_counts=True)
-        common = counts >= max(2, FREQUENT / 2 * rows)
-        grams, counts = grams[common].view(np.int64), counts[common]
+        grams, counts = grams[counts > 1].view(np.int64), counts[counts > 1]
         none = pa.nulls(len(grams), pa.int64())
         return pa.RecordBatch.from_arrays([none, none, none, none, pa.nulls(len(grams), pa.binary()), pa.array(grams),
                                            pa.array(counts)], names=_DESCRIBED)
 
     for batch in batches:
         sets = list(shingle_sets(batch.column("text")))
+        marks = [_signature(s) for s in sets]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_hash"), pa.array([_signature(s) for s in sets], pa.int64()),
+            [batch.column("doc_id"), batch.column("text_hash"), pa.array(marks, pa.int64()),
              pa.array([len(s) for s in sets], pa.int64()), pa.array([_sketch(s) for s in sets], pa.binary()),
              *[pa.nulls(len(sets), pa.int64())] * 2], names=_DESCRIBED)
-        held, rows = [*held, *sets], rows + len(sets)
-        if sum(map(len, held)) > 8_000_000:
-            yield frequent()
-            held, rows = [], 0
+        for mark, grams in zip(marks, sets):
+            if mark not in seen:  # copies count once
+                seen.add(mark)
+                held.append(grams)
+                size += len(grams)
+        if size > 8_000_000:
+            yield repeated()
+            held, size = [], 0
     if held:
-        yield frequent()
+        yield repeated()
 
 
 _DESCRIBED = ["doc_id", "text_hash", "set_id", "n", "sketch", "gram", "texts"]
 
 
-def _prefixes(frequent: np.ndarray):
-    """A function giving the prefix shingles of each text; ``frequent`` is ordered rare to common."""
-    order = np.argsort(frequent)
-    known = frequent[order]
+def _frequencies(described: DataFrame) -> np.ndarray:
+    """For each cell, how many sets hold its most frequent shingle, as far as splits hold it more than once."""
+    cell = F.pmod("gram", F.lit(CELLS)).cast("int").alias("cell")
+    cells = (described.where("texts IS NOT NULL").groupBy("gram").agg(F.sum("texts").alias("texts"))
+             .groupBy(cell).agg(F.least(F.max("texts"), F.lit(65535)).cast("int").alias("texts")).toArrow())
+    table = np.zeros(CELLS, np.uint16)
+    table[cells["cell"].to_numpy()] = cells["texts"].to_numpy()
+    return table
+
 
+def _prefixes(frequency: np.ndarray):
+    """A function giving the prefix shingles of each text, rare ones first by the table of frequencies."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -104,10 +116,7 @@ def _prefixes(frequent: np.ndarray):
                 if not len(s) or mark in seen:  # copies within a split have the same prefix
                     continue
                 seen.add(mark)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, s), len(known) - 1)
-                    rank = np.where(known[at] == s, order[at] + 1, 0)
-                    s = s[np.argsort(rank, kind="stable")] if rank.any() else s
+                s = s[np.argsort(frequency[s % np.uint64(CELLS)], kind="stable")]
                 keep = len(s) - -(-4 * len(s) // 5) + 1
                 grams.append(s[:keep])
                 owner.append(np.full(keep, mark))
@@ -160,8 +169,14 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(9 * apart <= np.asarray(batch.column("size")), pa.bool_()))
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """The pairs (``a, b``) of set ids whose sets overlap enough; only texts of possible pairs are fetched."""
+def _linked(pairs: DataFrame, tried: DataFrame | None, texts: DataFrame, rows: DataFrame, folder: str,
+            name: str) -> tuple[DataFrame, DataFrame]:
+    """The pairs (``a, b``) of set ids whose sets overlap enough, and all pairs compared so far.
+
+    Pairs in ``tried`` are left out. Only texts of possible pairs are fetched.
+    """
+    if tried is not None:
+        pairs = pairs.join(tried, (F.least("a", "b") == F.col("low")) & (F.greatest("a", "b") == F.col("high")), "left_anti")
     sketches = texts.dropDuplicates(["set_id"]).select("set_id", "n", "sketch")
     pairs = (pairs.join(sketches.toDF("a", "n", "x"), "a").join(sketches.toDF("b", "m", "y"), "b")
              .select("a", "b", "x", "y", F.expr("n + m").alias("size")).mapInArrow(_possible, "a long, b long"))
@@ -176,7 +191,8 @@ def _linked(pairs: DataFrame, texts: DataFrame, rows: DataFrame, folder: str, na
     links = stored(pairs.join(bodies.toDF("a", "x"), "a").join(seconds.toDF("b", "y"), "b")
                    .select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long"), folder, f"{name}-links")
     discard(texts.sparkSession, folder, f"{name}-texts")
-    return links
+    compared = pairs.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+    return links, compared if tried is None else tried.union(compared)
 
 
 def _placed(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -199,31 +215,31 @@ def near_duplicates(df: DataFrame, folder: str, *, key: str = "doc_id", text: st
                      F.xxhash64(text).alias("text_hash"))
     described = stored(rows.mapInArrow(_describe, ", ".join(f"{c} {'binary' if c == 'sketch' else 'long'}" for c in _DESCRIBED)), folder, "described")
     texts = described.where("texts IS NULL").drop("gram", "texts")  # one row per document
-    total = texts.count()
-    frequent = (described.where("texts IS NOT NULL").groupBy("gram").agg(F.sum("texts").alias("texts"))
-                .where(F.col("texts") >= FREQUENT / 2 * total).orderBy("texts", "gram").select("gram").toPandas())
-    frequent = frequent["gram"].to_numpy(np.int64).view(np.uint64)
-
     prefixes = stored(rows.select("text").mapInArrow(
-        _prefixes(frequent), "gram long, set_id long, n int, place int"), folder, "prefixes")
-    shared = (prefixes.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-              .where("low < high").select("gram"))
-    shared = stored(prefixes.join(shared, "gram").dropDuplicates(["gram", "set_id"]), folder, "shared")
+        _prefixes(_frequencies(described)), "gram long, set_id long, n int, place int"), folder, "prefixes")
+    held = (prefixes.groupBy("gram")
+            .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count(F.lit(1)).alias("held"))
+            .where("low < high").select("gram", "held"))
+    shared = stored(prefixes.join(held, "gram").dropDuplicates(["gram", "set_id"]), folder, "shared")
+    # The original among reworked copies has a prefix that many others share; theirs hold what they changed.
+    central = shared.groupBy("set_id").agg((F.sum("held") / (F.first("n") / 5 + 1)).alias("central"))
+    shared = stored(shared.drop("held").join(central, "set_id"), folder, "central")
 
     discard(df.sparkSession, folder, "prefixes")
+    discard(df.sparkSession, folder, "shared")
 
     # First each set with the leader it shares most prefix shingles with, among those not reached yet.
-    links = groups = None
+    links = groups = tried = None
     for number in range(LEADER_ROUNDS):
         placed = _placed(shared, groups)
-        leaders = placed.groupBy("gram").agg(
-            F.min(F.struct(F.xxhash64("set_id", F.lit(number)), "set_id", "n", "component")).alias("leader"))
+        alone = (F.col("component") == F.col("set_id")).alias("alone")  # later, the next groups get leaders
+        leaders = placed.groupBy("gram").agg(F.max(F.struct(alone, "central", "set_id", "n", "component")).alias("leader"))
         pairs = (placed.join(leaders, "gram")
                  .where("component != leader.component AND 5 * least(n, leader.n) >= 4 * greatest(n, leader.n)")
                  .groupBy("set_id", F.col("leader.set_id").alias("leader")).count()
                  .groupBy("set_id").agg(F.max(F.struct("count", "leader")).alias("best"))
                  .select(F.col("set_id").alias("a"), F.col("best.leader").alias("b")))
-        found = _linked(pairs, texts, rows, folder, f"leader-{number}")
+        found, tried = _linked(pairs, tried, texts, rows, folder, f"leader-{number}")
         links = found if links is None else links.union(found)
         # Only the last groups must be whole: the others just save comparisons.
         last = number == LEADER_ROUNDS - 1
@@ -239,7 +255,7 @@ def near_duplicates(df: DataFrame, folder: str, *, key: str = "doc_id", text: st
     rest = (placed.where("component != main").alias("x").join(placed.alias("y"), "gram")
             .where("x.component != y.component AND " + _FITS)
             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
-    found = _linked(rest, texts, rows, folder, "other")
+    found, _ = _linked(rest, tried, texts, rows, folder, "other")
     if not found.isEmpty():
         groups = connected_components(groups.toDF("a", "b").union(found), f"{folder}/all")
 

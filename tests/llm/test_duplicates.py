@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm.exact_dedup import CuckooFilter, delete, entries, exact_copies, insert, new_index, text_digest
-from tarmac.llm.jaccard_join import near_duplicates
+from tarmac.llm.jaccard_join import LEADER_ROUNDS, near_duplicates
 from tarmac.llm.suffix_dedup import remove_repeats
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -106,3 +106,18 @@ def test_cuckoo_filter_has_no_false_misses(seed):
         held.remove(k)
     assert all(k in CuckooFilter(0, held.to_bytes()) for k in keys[1000:])
     assert sum(k in held for k in keys[:1000]) < 20
+
+
+def test_a_shared_passage_does_not_pair_all_texts(spark, scratch_dir):
+    # Invented texts: n different ones with one line in common, and n reworked copies of another.
+    line = " ".join(f"shared{k}" for k in range(25))
+    compared = {}
+    for n in (100, 200):
+        texts = [f"{line} " + " ".join(f"t{i}w{k}" for k in range(80)) for i in range(n)]
+        texts += [" ".join(f"new{i}" if k == i % 120 else f"w{k}" for k in range(120)) for i in range(n)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(5)
+        got = {r.doc_id: r.component_id for r in near_duplicates(docs, f"{scratch_dir}/{n}").collect()}
+        assert got == {i: min(i, n) for i in range(2 * n)}
+        compared[n] = sum(spark.read.parquet(f"{scratch_dir}/{n}/{name}-pairs").count()
+                          for name in (*(f"leader-{k}" for k in range(LEADER_ROUNDS)), "other"))
+    assert compared[200] <= 2.2 * compared[100] <= 2.2 * 300

@@ -8,6 +8,9 @@ and returns documents; the last also says which shard each belongs to:
 3. ``benchmark_leaks``: documents that hold a benchmark passage go.
 4. ``mixing``: poor texts are thinned out until good ones have their share of the tokens.
 5. ``shards``: documents are spread over shards by their id.
+
+Rows are told apart by a hash of all their columns, since ids may be missing or repeat: dropping one row
+never drops another that shares its id. Columns besides those of documents stay, whatever their names.
 """
 
 from __future__ import annotations
@@ -23,6 +26,15 @@ MIN_LANGUAGE_SCORE = 0.15
 SHARDS = 40
 
 
+def with_row_hash(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a hash of each whole row, and the name of that column, which no other has."""
+    name = "row_hash"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return docs.withColumn(name, F.xxhash64(*[F.col(f"`{c}`").cast("string") for c in docs.columns], F.concat(
+        *[F.when(F.col(f"`{c}`").isNull(), "0").otherwise("1") for c in docs.columns]))), name
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a known language and set ``lang`` to it.
 
@@ -32,30 +44,46 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     learned = language_id.profiles(docs)
     if not learned:
         return docs
-    found = language_id.identify(docs, learned)
-    return (found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE))
-            .withColumn("lang", F.col("lang_pred")).select(docs.columns))
+    found = language_id.identify(docs.select("text", F.struct("*").alias("document")), learned)
+    known = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE))
+    return known.select(*[F.col("lang_pred" if c == "lang" else f"document.`{c}`").alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each group of similar texts."""
-    groups = jaccard_join.near_duplicates(docs, new_folder(spark, "near_duplicates"))
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of similar texts: the one with the smallest ``doc_id``, null last.
+
+    Of fully equal rows one stays. Texts without words are similar to nothing but equal rows.
+    """
+    keyed, row = with_row_hash(docs)
+    folder = new_folder(spark, "near_duplicates")
+    groups = jaccard_join.near_duplicates(keyed, folder, key=row).select(row, "component_id").distinct()
+    members = stored(keyed.groupBy(row).agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+                     .join(groups, row), folder, "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row].alias("first"))
+    dropped = members.join(first, "component_id").where(F.col(row) != F.col("first")).select(row)
+    repeated = members.where("copies > 1").select(row)
+    kept = keyed.join(stored(dropped, folder, "dropped"), row, "left_anti")
+    once = kept.join(repeated, row, "left_anti")
+    return once.unionByName(kept.join(repeated, row, "left_semi").dropDuplicates([row])).select(
+        [F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a passage of the ``benchmark`` table."""
-    leaks = stored(decontamination.benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-                   .select("doc_id").distinct(), new_folder(spark, "benchmark_leaks"), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop every row whose text holds a passage of the ``benchmark`` table."""
+    keyed, row = with_row_hash(docs)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    leaks = stored(decontamination.benchmark_leaks(keyed, benchmark, key=row).select(row).distinct(),
+                   new_folder(spark, "benchmark_leaks"), "leaks")
+    return keyed.join(leaks, row, "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def mix_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out texts that look poor until good ones make up their target share of the tokens."""
-    mixed = mixing.mix(docs, mixing.quality_labels(spark, sf_dir), mixing.QUALITY_TARGETS, new_folder(spark, "mixing"))
-    left_out = mixed.where(~F.col("taken")).select("doc_id").distinct()
-    return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
+    keyed, row = with_row_hash(docs)
+    labels = keyed.select(row, "doc_id").distinct().join(mixing.quality_labels(spark, sf_dir), "doc_id").select(row, "domain")
+    mixed = mixing.mix(keyed.select(row, "text"), labels, mixing.QUALITY_TARGETS, new_folder(spark, "mixing"), key=row)
+    left_out = mixed.where(~F.col("taken")).select(row).distinct()
+    return keyed.join(left_out, row, "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

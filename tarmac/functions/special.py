@@ -53,26 +53,31 @@ def normal_quantile(p: Column) -> Column:
 # Bernoulli numbers B2, B4, ..., B14 for the Euler-Maclaurin tail.
 _BERNOULLI = [1 / 6, -1 / 30, 1 / 42, -1 / 30, 5 / 66, -691 / 2730, 7 / 6]
 _DIRECT_TERMS = 12
+#: The steepest power law that is searched for.
+MAX_ALPHA = 1e6
 
 
 def hurwitz_zeta(s, q) -> np.ndarray:
     """Hurwitz zeta ``sum_k (q + k)^-s`` for ``s > 1``, ``q > 0`` (arrays broadcast)."""
-    s = np.asarray(s, dtype=float)
-    q = np.asarray(q, dtype=float)
-    s, q = np.broadcast_arrays(s, q)
-    total = np.zeros(s.shape)
+    return np.exp(log_hurwitz_zeta(s, q))
+
+
+def log_hurwitz_zeta(s, q) -> np.ndarray:
+    """The logarithm of the Hurwitz zeta function, also where the function itself is too small for a double."""
+    s, q = np.broadcast_arrays(np.asarray(s, dtype=float), np.asarray(q, dtype=float))
+    total = np.zeros(s.shape)  # of terms relative to the first one, q^-s
     for k in range(_DIRECT_TERMS):
-        total += (q + k) ** (-s)
+        total += (1 + k / q) ** (-s)
     a = q + _DIRECT_TERMS
-    total += a ** (1 - s) / (s - 1) + 0.5 * a ** (-s)
-    rising = s.copy()
-    power = a ** (-s - 1)
+    rest = (a / q) ** (-s)
+    total += rest * (a / (s - 1) + 0.5)
+    rising, power = s.copy(), 1 / a
     for j, bern in enumerate(_BERNOULLI, start=1):
         if j > 1:
             rising = rising * (s + 2 * j - 3) * (s + 2 * j - 2)
             power = power / (a * a)
-        total += bern / math.factorial(2 * j) * rising * power
-    return total
+        total += bern / math.factorial(2 * j) * rising * power * rest
+    return np.log(total) - s * np.log(q)
 
 
 def powerlaw_alpha(xmin, n, sum_log, lo: float = 1.0 + 1e-6, hi: float = 20.0,
@@ -80,18 +85,21 @@ def powerlaw_alpha(xmin, n, sum_log, lo: float = 1.0 + 1e-6, hi: float = 20.0,
     """Maximum-likelihood exponent of a discrete power law with cutoff ``xmin``.
 
     Maximises ``-alpha * sum_log - n * ln zeta(alpha, xmin)`` by golden-section
-    search, one independent search per array element.
+    search, one independent search per array element. Where the likelihood still rises at ``hi``, the
+    search goes on beyond it, up to ``MAX_ALPHA``, which only tails of equal values reach.
     """
     xmin = np.asarray(xmin, dtype=float)
     n = np.asarray(n, dtype=float)
     sum_log = np.asarray(sum_log, dtype=float)
 
     def loglik(alpha):
-        return -alpha * sum_log - n * np.log(hurwitz_zeta(alpha, xmin))
+        return -alpha * sum_log - n * log_hurwitz_zeta(alpha, xmin)
 
     ratio = (math.sqrt(5) - 1) / 2
     a = np.full(xmin.shape, lo)
     b = np.full(xmin.shape, hi)
+    while (rising := (loglik(b) > loglik(b * 0.99)) & (b < MAX_ALPHA)).any():
+        b = np.where(rising, 2 * b, b)
     c = b - ratio * (b - a)
     d = a + ratio * (b - a)
     fc, fd = loglik(c), loglik(d)
@@ -110,7 +118,7 @@ def powerlaw_alpha(xmin, n, sum_log, lo: float = 1.0 + 1e-6, hi: float = 20.0,
 
 def powerlaw_cdf(alpha, xmin, x) -> np.ndarray:
     """``P(X <= x)`` of a discrete power law with exponent ``alpha`` above ``xmin``."""
-    return 1.0 - hurwitz_zeta(alpha, np.asarray(x, dtype=float) + 1.0) / hurwitz_zeta(alpha, xmin)
+    return 1.0 - np.exp(log_hurwitz_zeta(alpha, np.asarray(x, dtype=float) + 1.0) - log_hurwitz_zeta(alpha, xmin))
 
 
 # Ship this module's code with the pandas functions that use it, so executors

@@ -97,3 +97,19 @@ def test_rank_size_fits_match_least_squares(spark, odd_dir):
         assert got[model].slope == pytest.approx(slope, rel=1e-4, abs=1e-4)
         assert got[model].intercept == pytest.approx(intercept, rel=1e-4, abs=1e-4)
         assert got[model].r2 == pytest.approx(r2, rel=1e-4, abs=1e-4)
+
+
+def test_steep_power_laws_are_found():
+    from tarmac.functions.special import log_hurwitz_zeta, powerlaw_alpha
+
+    # Tails within a few percent of their cutoff have exponents far above 20.
+    xmin, tail = 1000.0, np.array([1000, 1005, 1010, 1020, 1040], float)
+    found = float(powerlaw_alpha([xmin], [5], [np.log(tail).sum()])[0])
+
+    def likelihood(alpha):
+        relative = (1 + np.arange(200_000) / xmin) ** -alpha  # the terms of the zeta function over the first
+        return 5 * (alpha * np.log(xmin) - np.log(relative.sum())) - alpha * np.log(tail).sum()
+
+    assert 50 < found < 100
+    assert likelihood(found) >= max(likelihood(found * 0.999), likelihood(found * 1.001))
+    assert float(log_hurwitz_zeta(400.0, 900.0)) < -2700

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import departure_hour
+from tarmac.functions.popularity_models import compare_models
 from tarmac.functions.text import airport_report_line
 from tarmac.operators.distribution import powerlaw_fit, rank_frequency, rank_size_fits
 from tarmac.operators.lookups import unknown_airport, with_name
@@ -123,6 +124,16 @@ def popularity_powerlaw_mle(spark: SparkSession, data_dir: str) -> DataFrame:
     return powerlaw_fit(_traffic(spark, data_dir))
 
 
+def popularity_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a power law, an exponential or a log-normal shape describes the traffic of all airports best.
+
+    The one group holds the distinct traffic values, of which there are no more than airports.
+    """
+    values = _traffic(spark, data_dir).where("traffic > 0").groupBy(F.col("traffic").alias("x")).agg(F.count(F.lit(1)).alias("n"))
+    return values.groupBy().applyInPandas(
+        compare_models, "model string, log_likelihood double, ratio double, p_value double, airports long")
+
+
 def airport_counts_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-airport arrival counts written as ``id<TAB>count`` text and read back."""
     path = run_dir(spark, "airport_counts") + "/counts"

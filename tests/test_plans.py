@@ -10,7 +10,7 @@ from tarmac.plans import airports, carriers, ingest, quality, reference, routes,
 
 MODULES = [airports, carriers, ingest, quality, reference, routes, trips]
 # Jobs whose work is a pandas function on the executors by design.
-PYTHON_JOBS = {"popularity_powerlaw_mle"}
+PYTHON_JOBS = {"popularity_model_test", "popularity_powerlaw_mle"}
 
 
 def _jobs():

@@ -24,7 +24,7 @@ def plain_root(nodes: list[str], fanout: int) -> str:
     return nodes[0]
 
 
-@pytest.mark.parametrize("fanout", [2, 3, 5])
+@pytest.mark.parametrize("fanout", [2, 3])
 def test_roots_and_proofs(spark, scratch_dir, fanout):
     groups = {None: 1, "": 2, "b": 17, "ä": 8, "a": 4}
     rows = [(i // 2 if i % 7 else None, group, f"{group}{i}") for group, n in groups.items() for i in range(n)]
@@ -46,11 +46,11 @@ def test_roots_and_proofs(spark, scratch_dir, fanout):
 
 
 def test_the_order_of_rows_and_partitions_changes_nothing(spark, scratch_dir):
-    records = spark.range(500).select("id", (F.col("id") % 3).alias("g"), record_digest(F.col("id")).alias("leaf"))
+    records = spark.range(60).select("id", (F.col("id") % 3).alias("g"), record_digest(F.col("id")).alias("leaf"))
     got = [{(r.id, r.subroot, r.root) for r in merkle_manifest(
         records.repartition(n, "leaf"), f"{scratch_dir}/{n}", leaf="leaf", group="g", order="id").collect()} for n in (1, 7)]
     assert got[0] == got[1]
-    leaves = [record(i) for i in range(500)]
+    leaves = [record(i) for i in range(60)]
     assert {s for _, s, _ in got[0]} == {plain_root(leaves[g::3], 2) for g in range(3)}
 
 

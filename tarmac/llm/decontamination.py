@@ -1,13 +1,12 @@
 """Find documents that hold benchmark passages, verbatim or reworded.
 
-Latent semantic retrieval proposes candidates: TF-IDF vectors of the benchmark
-passages are reduced by singular value decompositions, each over so few passages
-that its space holds them without loss, and every window of every document is
-compared with them in these spaces by cosine; passages longer than a window are
-compared piece by piece. A
+Latent semantic retrieval proposes candidates: the TF-IDF vectors of the benchmark
+passages are reduced by a randomised singular value decomposition, whose products Spark
+computes over the passages, and every window of every document is compared with them
+in that space. Passages longer than a window are compared piece by piece. A
 candidate counts only if a long common subsequence of words covers most of the
 passage, its closing words, where the answer stands, included. Verbatim copies are
-also looked up by the rarest word of each passage, so that none depends on the cosine.
+also looked up by the rarest word of each passage, so that none depends on the space.
 """
 
 from __future__ import annotations
@@ -27,11 +26,13 @@ from tarmac.llm.storage import documents
 
 #: Benchmark passages, or pieces of long ones, searched for at once; this bounds what is sent to every task.
 BLOCK_ITEMS = 2000
-#: Passages or pieces that share a latent space, and so the most dimensions that it needs.
-RANK = 128
-#: Words in a document window, and from one window to the next.
-WINDOW, STRIDE = 32, 8
-MIN_COSINE = 0.3
+#: Passages or pieces that share a latent space, its dimensions, and the products that settle it.
+SPACE_PIECES, RANK, ROUNDS = 400, 128, 3
+#: Words in a document window, in one for very short passages, and from one window to the next.
+WINDOW, SHORT_WINDOW, STRIDE = 32, 16, 8
+#: A candidate window points the same way as the passage, and holds this share of its latent weight.
+#: Both hold for passages that fill a window; the less of it one fills, the less is asked for.
+MIN_COSINE, MIN_SHARE = 0.65, 0.55
 #: Share of a passage's words, and of its last quarter, that must appear in order.
 MIN_COVERAGE, MIN_ANSWER = 0.6, 0.5
 #: Weight of words that stand in every document; they count little, but never nothing.
@@ -59,13 +60,13 @@ def common_words(a: list[str], b: list[str]) -> int:
 
 @dataclass
 class LatentSpace:
-    """Up to ``RANK`` pieces of benchmark passages with their latent vectors."""
+    """Some pieces of benchmark passages with their latent vectors."""
 
-    items: np.ndarray     # the places of their passages in the block
     terms: dict[str, int]
     idf: np.ndarray       # by term
     basis: np.ndarray     # term x rank, times idf
-    vectors: np.ndarray   # piece x rank, unit length
+    #: By words in a window: the passages of the pieces, their vectors of unit length, and the least cosine and weight.
+    pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
     def windows(self, text: list[str]) -> Iterator[tuple[int, int, float]]:
         """``(first word, passage, cosine)`` of the windows of ``text`` that are like a passage."""
@@ -76,11 +77,16 @@ class LatentSpace:
         terms, blocks = numbers[places], places // STRIDE
         first = np.flatnonzero(np.diff(blocks, prepend=-1))
         weight = self.idf[terms]
-        sums = _window_sums(np.add.reduceat(self.basis[terms], first, axis=0), blocks[first])
-        squares = _window_sums(np.add.reduceat(weight ** 2, first)[:, None], blocks[first])
-        cosine = sums @ self.vectors.T / np.sqrt(np.maximum(squares, 1e-9))
-        window, item = np.nonzero(cosine >= MIN_COSINE)
-        yield from zip((window * STRIDE).tolist(), self.items[item].tolist(), cosine[window, item].tolist())
+        latent = np.add.reduceat(self.basis[terms], first, axis=0)
+        squares = np.add.reduceat(weight ** 2, first)[:, None]
+        for width, (items, vectors, least_cosine, least_weight) in self.pieces.items():
+            sums = _window_sums(latent, blocks[first], width)
+            whole = np.sqrt(np.maximum(_window_sums(squares, blocks[first], width), 1e-9))
+            product = sums @ vectors.T
+            inside = np.maximum(np.linalg.norm(sums, axis=1), 1e-9)
+            window, item = np.nonzero(product >= np.maximum(inside[:, None] * least_cosine, whole * least_weight))
+            cosine = product[window, item] / inside[window]
+            yield from zip((window * STRIDE).tolist(), items[item].tolist(), cosine.tolist())
 
 
 @dataclass
@@ -120,9 +126,9 @@ class Passages:
         return [(self.ids[i], *scores) for i, scores in best.items()]
 
 
-def _window_sums(values: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+def _window_sums(values: np.ndarray, blocks: np.ndarray, words_in_window: int) -> np.ndarray:
     """Sums over the window that starts at each block of ``STRIDE`` words; ``values`` are given by block."""
-    width, count = WINDOW // STRIDE, int(blocks[-1]) + 1
+    width, count = words_in_window // STRIDE, int(blocks[-1]) + 1
     padded = np.zeros((count + width - 1, values.shape[1]), np.float32)
     padded[blocks] = values
     return sum(padded[k:k + count] for k in range(width))
@@ -150,21 +156,38 @@ def pieces(passage: list[str]) -> list[list[str]]:
     return [passage[at:at + WINDOW] for at in [*range(0, last, WINDOW), last]]
 
 
-def latent_space(parts: list[tuple[int, list[str]]], idf: dict[str, float]) -> LatentSpace:
-    """The space of the right singular vectors of the pieces' TF-IDF matrix, which spans them all.
+def latent_space(spark: SparkSession, parts: list[tuple[int, list[str]]], idf: dict[str, float]) -> LatentSpace:
+    """The space of the leading right singular vectors of the pieces' TF-IDF matrix.
 
-    ``parts`` holds the passage of each piece and its words.
+    ``parts`` holds the passage of each piece and its words. Random directions are multiplied
+    with the matrix and its transpose, again and again, until they span that space.
     """
     known = sorted({w for _, part in parts for w in part})
     terms, weights = {w: i for i, w in enumerate(known)}, np.array([idf[w] for w in known], np.float32)
-    matrix = np.zeros((len(parts), len(terms)), np.float32)
-    for row, (_, part) in zip(matrix, parts):
-        at, weight = _vector(part, terms, weights)
-        np.add.at(row, at, weight)
-    basis = np.linalg.svd(matrix, full_matrices=False)[2].T
-    vectors = matrix @ basis
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return LatentSpace(np.array([item for item, _ in parts]), terms, weights, basis * weights[:, None], vectors)
+    rows = [_vector(part, terms, weights) for _, part in parts]
+    spread = spark.sparkContext.parallelize(rows, min(len(rows), 8))
+    basis = np.random.default_rng(0).standard_normal((len(terms), min(RANK, len(rows), len(terms))), np.float32)
+    for _ in range(ROUNDS):
+        basis = np.linalg.qr(spread.mapPartitions(_gram_product(basis)).treeReduce(np.add))[0]
+    vectors = np.array([weight @ basis[at] for at, weight in rows])
+    lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+    vectors /= lengths[:, None]
+    items, sizes = np.array([item for item, _ in parts]), np.array([len(part) for _, part in parts])
+    widths = np.where(sizes <= STRIDE, SHORT_WINDOW, WINDOW)
+    filled = np.sqrt(sizes / widths).astype(np.float32)
+    columns = items, vectors, MIN_COSINE * filled, MIN_SHARE * filled * lengths
+    by_width = {int(width): tuple(c[widths == width] for c in columns) for width in np.unique(widths)}
+    return LatentSpace(terms, weights, basis * weights[:, None], by_width)
+
+
+def _gram_product(basis: np.ndarray):
+    """The product of a part of the matrix, given by rows, with ``basis``, multiplied with its transpose."""
+    def multiply(rows: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+        total = np.zeros_like(basis)
+        for at, weight in rows:
+            np.add.at(total, at, np.outer(weight, weight @ basis[at]))
+        yield total
+    return multiply
 
 
 def _vector(piece: list[str], terms: dict[str, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,7 +229,8 @@ def _prepare(texts: DataFrame, block: DataFrame) -> Passages:
         place = min(range(len(passage)), key=lambda i: counts.get(passage[i], 0))
         rarest.setdefault(passage[place], []).append((item, place))
     parts = [(item, piece) for item, passage in enumerate(split) for piece in pieces(passage)]
-    spaces = [latent_space(parts[at:at + RANK], idf) for at in range(0, len(parts), RANK)]
+    spaces = [latent_space(texts.sparkSession, parts[at:at + SPACE_PIECES], idf)
+              for at in range(0, len(parts), SPACE_PIECES)]
     return Passages([r["item"] for r in rows], split, rarest, spaces)
 
 

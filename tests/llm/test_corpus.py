@@ -85,6 +85,20 @@ def test_frequent_and_short_benchmark_passages_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {*((i, 1) for i in range(0, 100, 5)), (7, 2)}
 
 
+def test_reworded_passages_are_found_in_a_large_benchmark(spark):
+    """One word in eight is replaced; at least nine passages of ten must be found, and no other text."""
+    draw = np.random.default_rng(5)
+    passages = [[f"w{k}" for k in draw.zipf(1.3, 30) % 5000] for _ in range(1000)]
+    reworded = [["other" if k % 8 == 3 else w for k, w in enumerate(p)] for p in passages[:100]]
+    around = [[f"w{k}" for k in draw.zipf(1.3, 40) % 5000] for _ in range(200)]
+    texts = [" ".join(a + p) for a, p in zip(around, reworded)] + [" ".join(a) for a in around[100:]]
+    got = decontamination.benchmark_leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(passages)], "item_id long, text string")).collect()
+    assert len({r.doc_id for r in got if r.doc_id == r.item_id}) >= 90
+    assert not [r for r in got if r.doc_id >= 100]
+
+
 def test_a_full_block_of_reworded_benchmark_passages_is_found(spark):
     draw = np.random.default_rng(5)
     passages = [[f"w{k}" for k in draw.integers(0, 5000, 24)] for _ in range(decontamination.BLOCK_ITEMS)]

@@ -23,7 +23,12 @@ def finished_refreshes(spark: SparkSession, folder: str) -> list[str]:
 
 def next_refresh(spark: SparkSession, folder: str) -> str:
     """A name for a new refresh, which sorts after all finished ones."""
-    return f"r{len(finished_refreshes(spark, folder)):08d}-{uuid.uuid4().hex}"
+    return refresh_name(len(finished_refreshes(spark, folder)))
+
+
+def refresh_name(finished: int) -> str:
+    """A name for the refresh that follows so many finished ones."""
+    return f"r{finished:08d}-{uuid.uuid4().hex}"
 
 
 def new_flights(spark: SparkSession, flights: DataFrame, folder: str) -> DataFrame:

@@ -39,3 +39,19 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, scratch_dir):
     assert {(r.month, r.arr_delay) for r in current_flights(spark, folder).collect()} == {(1, 5), (None, 5), (2, 7), (2, None)}
     log = spark.read.parquet(f"{folder}/corrections").select("column_name", "previous_file", "old_values", "new_values")
     assert [tuple(r) for r in log.collect()] == [("arr_delay", "a.csv", ["5"], ["7"])]
+
+
+def test_a_late_report_leaves_the_stored_flights_of_its_month_alone(spark, scratch_dir):
+    def flights(numbers, delay, file):
+        row = dict.fromkeys(FLIGHT_SCHEMA.names) | {"year": 2008, "month": 1, "arr_delay": delay, "source_file": file}
+        return [tuple((row | {"flight_number": str(n)}).values()) for n in numbers]
+
+    folder = f"{scratch_dir}/store"
+    for numbers, delay, file in [(range(50), 1, "a.csv"), ([7], 2, "b.csv"), ([7, 8], 3, "c.csv")]:
+        merge_extracts(spark, spark.createDataFrame(flights(numbers, delay, file), FLIGHT_SCHEMA), folder)
+    assert spark.read.parquet(f"{folder}/flights").count() == 50 + 1 + 2
+    found = {r.flight_number: r.arr_delay for r in current_flights(spark, folder).collect()}
+    assert found == {str(n): 3 if n in (7, 8) else 1 for n in range(50)}
+    log = spark.read.parquet(f"{folder}/corrections").select("flight_number", "previous_file", "old_values", "new_values")
+    assert sorted(tuple(r) for r in log.collect()) == [
+        ("7", "a.csv", ["1"], ["2"]), ("7", "b.csv", ["2"], ["3"]), ("8", "a.csv", ["1"], ["3"])]

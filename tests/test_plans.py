@@ -6,7 +6,9 @@ import inspect
 
 import pytest
 
+from tarmac.operators.quality import current_records
 from tarmac.plans import airports, carriers, ingest, quality, reference, routes, trips
+from tarmac.sources.tables import flights
 
 MODULES = [airports, carriers, ingest, quality, reference, routes, trips]
 # Jobs whose work is a pandas function on the executors by design.
@@ -66,3 +68,14 @@ def test_trip_legs_share_one_scan(spark, small_dir):
         df = build(flights(spark, small_dir))
         df.collect()
         assert "ReusedExchange" in plan_text(df)
+
+
+def grouped_in_input_splits(df) -> bool:
+    """Whether rows are grouped before they are dealt out, which holds nearly every row of a split in memory."""
+    return "Aggregate" in plan_text(df).rsplit("Exchange", 1)[1]
+
+
+def test_current_records_are_dealt_out_once(spark, small_dir):
+    found = current_records(flights(spark, small_dir))
+    assert not grouped_in_input_splits(found)
+    assert plan_text(found).count("Exchange") == 1

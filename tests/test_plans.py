@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from tarmac.operators.quality import current_records
+from tarmac.operators.quality import current_records, duplicate_rows
 from tarmac.plans import airports, carriers, ingest, quality, reference, routes, trips
 from tarmac.sources.tables import flights
 
@@ -75,6 +75,10 @@ def grouped_in_input_splits(df) -> bool:
     return "Aggregate" in plan_text(df).rsplit("Exchange", 1)[1]
 
 
+def test_duplicates_are_not_grouped_in_input_splits(spark, small_dir):
+    assert not grouped_in_input_splits(duplicate_rows(flights(spark, small_dir)))
+
+
 def test_current_records_are_dealt_out_once(spark, small_dir):
     found = current_records(flights(spark, small_dir))
     assert not grouped_in_input_splits(found)

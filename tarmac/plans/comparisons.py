@@ -72,22 +72,26 @@ def aircraft_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Flights of an aircraft's day are numbered by departure time. Pairs of successive
     flights are counted from the totals of both sides, so repeated rows are never paired one by one.
+    Rows are dealt out by aircraft and day once, which serves every step up to the pairs. The number of
+    partitions is given, since merging them by size would put millions of these short rows into one task.
     """
     done = read_flights(spark, data_dir).where(completed())
     day = ["airline_id", "tail_number", "flight_date"]
     late_in, late_out = F.col("arr_delay") >= LATE_MINUTES, F.col("dep_delay") >= LATE_MINUTES
     legs = (done.where("tail_number != '' AND flight_date IS NOT NULL AND crs_dep_time IS NOT NULL")
-            .groupBy(*day, "crs_dep_time", *ROUTE)
-            .agg(F.count("arr_delay").alias("arrived"), F.count(F.when(late_in, 1)).alias("arrived_late"),
-                 F.count("dep_delay").alias("left"), F.count(F.when(late_out, 1)).alias("left_late"))
+            .select(*day, "crs_dep_time", *ROUTE, "arr_delay", "dep_delay")
+            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *day)
             .withColumn("step", F.dense_rank().over(Window.partitionBy(*day).orderBy("crs_dep_time"))))
-    first = (legs.groupBy(*day, (F.col("step") + 1).alias("step"), F.col("dest_airport_id").alias("airport_id"))
-             .agg(F.sum("arrived").alias("arrived"), F.sum("arrived_late").alias("arrived_late")))
-    second = (legs.groupBy(*day, "step", F.col("origin_airport_id").alias("airport_id"))
-              .agg(F.sum("left").alias("left"), F.sum("left_late").alias("left_late")))
+    # Each flight arrives for the turn after its step, and leaves from the turn before it.
+    sides = F.expr("""inline(array(
+        named_struct('turn', step + 1, 'airport_id', dest_airport_id, 'arr_delay', arr_delay, 'dep_delay', NULL),
+        named_struct('turn', step, 'airport_id', origin_airport_id, 'arr_delay', NULL, 'dep_delay', dep_delay)))""")
+    met = (legs.select(*day, sides).where("airport_id IS NOT NULL").groupBy(*day, "turn", "airport_id")
+           .agg(F.count("arr_delay").alias("arrived"), F.count(F.when(late_in, 1)).alias("arrived_late"),
+                F.count("dep_delay").alias("left"), F.count(F.when(late_out, 1)).alias("left_late")))
     counts = {"turns": "arrived * left", "late_in": "arrived_late * left", "late_in_out": "arrived_late * left_late",
               "late_out_only": "(arrived - arrived_late) * left_late"}
-    turns = (first.join(second, [*day, "step", "airport_id"]).groupBy("airline_id")
+    turns = (met.groupBy("airline_id")
              .agg(*[F.sum(F.expr(pairs)).alias(name) for name, pairs in counts.items()]))
     return (done.select("airline_id").distinct().join(turns, "airline_id", "left")
             .select("airline_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]))

@@ -7,7 +7,7 @@ import inspect
 import pytest
 
 from tarmac.operators.quality import current_records, duplicate_rows
-from tarmac.plans import airports, carriers, ingest, quality, reference, routes, trips
+from tarmac.plans import airports, carriers, comparisons, ingest, quality, reference, routes, trips
 from tarmac.sources.tables import flights
 
 MODULES = [airports, carriers, ingest, quality, reference, routes, trips]
@@ -83,3 +83,7 @@ def test_current_records_are_dealt_out_once(spark, small_dir):
     found = current_records(flights(spark, small_dir))
     assert not grouped_in_input_splits(found)
     assert plan_text(found).count("Exchange") == 1
+
+
+def test_aircraft_days_are_not_grouped_in_input_splits(spark, small_dir):
+    assert not grouped_in_input_splits(comparisons.aircraft_delay_propagation(spark, small_dir))

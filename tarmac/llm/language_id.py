@@ -22,10 +22,13 @@ from tarmac.llm.storage import documents
 PROFILE_SIZE = 400
 #: Upper bound, in expectation, of the training texts read for one language.
 TRAINING_TEXTS = 4000
+#: Characters of a text whose n-grams are counted at once.
+PIECE_CHARS = 500_000
 #: The answer for a text that is null or has no letter.
 UNDETERMINED = "und"
 
 _SPACE = 32
+_PREDICTION = pa.struct([("name", pa.string()), ("score", pa.float64())])
 _code_points: np.ndarray | None = None
 
 
@@ -41,17 +44,34 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a text, as integers, and how often each occurs.
 
     An n-gram packs its code points, 21 bits each. Runs of anything but letters
-    count as one space; n-grams made of a space alone are left out.
+    count as one space; n-grams made of a space alone are left out. Long texts are
+    counted piece by piece, which bounds the arrays in use.
     """
-    codes = _letters()[np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)]
-    codes = codes[np.append(True, (codes[1:] != _SPACE) | (codes[:-1] != _SPACE))]
-    pairs = codes[:-1] << 21 | codes[1:]
-    grams = np.concatenate([codes[codes != _SPACE], pairs, pairs[:-1] << 21 | codes[2:]])
-    if len(codes) < 3:
-        return grams[:0], grams[:0]
-    grams.sort()
-    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-    return grams[first], np.diff(np.append(first, len(grams)))
+    text, last, parts = f"{text.lower()} ", np.array([_SPACE]), []
+    for at in range(0, len(text), PIECE_CHARS):
+        piece = _letters()[np.frombuffer(text[at:at + PIECE_CHARS].encode("utf-32-le", "replace"), np.uint32)]
+        codes = np.concatenate([last, piece])
+        codes = codes[np.append(True, (codes[1:] != _SPACE) | (codes[:-1] != _SPACE))]
+        new = codes[len(last):]
+        pairs = codes[:-1] << 21 | codes[1:]
+        parts.append(_summed(np.concatenate([new[new != _SPACE], pairs[len(last) - 1:], pairs[:-1] << 21 | codes[2:]])))
+        last = codes[-2:]
+    if len(parts) == 1:
+        return parts[0]
+    return _summed(*map(np.concatenate, zip(*parts)))
+
+
+def _summed(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in order, and the sum of the counts of each, which are 1 if not given."""
+    if counts is None:
+        grams.sort()
+    else:
+        order = np.argsort(grams, kind="stable")
+        grams, counts = grams[order], counts[order]
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+    if counts is None:
+        return grams[first], np.diff(np.append(first, len(grams)))
+    return grams[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 def ranked(grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
@@ -136,11 +156,12 @@ def identify(df: DataFrame, learned: dict[str, np.ndarray], *, text: str = "text
     """
     classifier = RankOrderClassifier(learned)
 
-    @F.pandas_udf("struct<name string, score double>")
-    def predict(texts):
-        import pandas as pd
-        return pd.DataFrame([classifier.predict(x) for x in texts], columns=["name", "score"])
+    def predict(texts: pa.Array) -> pa.Array:
+        found = [classifier.predict(text.as_py()) for text in texts]
+        return pa.array([{"name": name, "score": score} for name, score in found], _PREDICTION)
 
+    # Spark would run the function once more for a condition on its result if it were free to repeat it.
+    predict = F.arrow_udf(predict, "struct<name string, score double>").asNondeterministic()
     found = predict(F.col(f"`{text}`"))
     return (df.withColumn("_language", found)
             .withColumns({language: F.col("_language.name"), score: F.col("_language.score")})

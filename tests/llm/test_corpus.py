@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -44,6 +45,26 @@ def test_texts_without_letters_have_no_language(spark):
     assert {(r.lang_pred, r.lang_score) for r in got} == {("und", 0.0)}
 
 
+def test_each_text_is_identified_once_under_a_condition(spark):
+    rows = spark.createDataFrame([("aha",), ("",)], "text string")
+    known = language_id.identify(rows, {"x": np.array([97])}).where("lang_pred != 'und' and lang_score > 0")
+    assert known._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.text for r in known.collect()] == ["aha"]
+
+
+def test_ngrams_of_long_texts_are_counted_in_little_memory():
+    words = "ab éc, d " * 400_000
+    tracemalloc.start()
+    grams, counts = language_id.ngram_counts(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    once = dict(zip(*map(np.ndarray.tolist, language_id.ngram_counts("ab éc, d "))))
+    found = dict(zip(grams.tolist(), counts.tolist()))
+    between = ord("d") << 42 | ord(" ") << 21 | ord("a")
+    assert found == {gram: n * 400_000 for gram, n in once.items()} | {between: 399_999}
+
+
 def test_toxic_texts_score_higher(spark):
     # Made-up insults among plain words.
     rows = [(i, f"the {'vile' if i % 4 == 0 else 'calm'} plane number{i} lands", int(i % 4 == 0)) for i in range(400)]

@@ -36,20 +36,18 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     full[:len(values)] = values
     padded[:, :BLOCK] = full.reshape(blocks, BLOCK)
     widths = _bit_lengths(padded.ravel())
-    selector = np.zeros(len(widths), np.int8)
     # widest[k]: the largest width among the k values from each place on.
     widest = {1: widths}
     for k in (2, 4, 8, 16, 32):
         half = widest[k // 2]
         widest[k] = np.maximum(half, np.append(half[k // 2:], np.zeros(k // 2, np.int8)))
-    # Where a count doesn't fit, no larger one does, so fewer places are left each time.
-    fits = np.arange(blocks * (BLOCK + 60) - 60)
-    for number in range(len(COUNTS), 0, -1):
-        count = int(COUNTS[number - 1])
+    # Where a count doesn't fit, no larger one does, so each count that fits lowers the selector by one.
+    places = len(widths) - 60
+    selector = np.full(places, len(COUNTS) + 1, np.int8)
+    for count, bits in zip(COUNTS.tolist(), BITS.tolist()):
         k = 1 << (count.bit_length() - 1)
-        both = np.maximum(widest[k][fits], widest[k][fits + count - k])
-        fits = fits[both <= BITS[number - 1]]
-        selector[fits] = number
+        selector -= np.maximum(widest[k][:places], widest[k][count - k:][:places]) <= bits
+    selector[selector > len(COUNTS)] = 0
     size = np.full(blocks, BLOCK)
     size[-1] = len(values) - (blocks - 1) * BLOCK
     # Follow the words of all blocks side by side.

@@ -91,7 +91,7 @@ def write_token_files(df: DataFrame, folder: str, vocabulary: str, *, key: str =
         def encoded() -> Iterator[tuple[int, np.ndarray]]:
             for batch in batches:
                 for doc_id, ids in zip(batch.column("key").fill_null(_NULL_ID).to_pylist(),
-                                       tokenizer.encode(batch.column("text").to_pylist())):
+                                       tokenizer.encode(batch.column("text"))):
                     yield doc_id, np.append(ids, np.uint32(end_id))
 
         part = TaskContext.get().partitionId()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import tracemalloc
 from collections import Counter
@@ -188,6 +189,18 @@ def test_added_tokens_in_texts_keep_their_id(scratch_dir):
     assert [ids.tolist() for ids in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary")
+def test_pieces_are_encoded_once_and_give_the_ids_of_whole_texts():
+    tokenizer = CachedTokenizer(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    spaced = [f"{a}  {b}, {a}" for a in "vwxyz" for b in "abcde"]
+    # Made up: every order of white space, marks and letters that a cut could get wrong.
+    odd = ["".join(x) for x in itertools.product(["a", "é", "д", "'s", "1", ".", "»", " ", "\n", "\t", "\u00a0", "\u3000"], repeat=4)]
+    got = [ids.tolist() for ids in tokenizer.encode(spaced)]
+    assert len(tokenizer.recent) == 5 + 1 + 5 + 1 + 5  # with a space before, or not
+    got += [ids.tolist() for ids in tokenizer.encode(odd)]
+    assert got == [x.ids for x in tokenizer.tokenizer.encode_batch(spaced + odd, add_special_tokens=False)]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary")
 def test_token_files_hold_the_ids_of_whole_texts(spark, odd_dir, scratch_dir):
     from tokenizers import Tokenizer

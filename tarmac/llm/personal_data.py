op9_personal_data: let seed patterns start with rare characters

Symptom: Searching all texts for examples of secrets took most of the CPU time.
Evidence: The pattern began with any word character, so it was tried at every letter of every text; Python took 352 CPU seconds a GB over 0.1 GB.
Fix: The patterns for secrets, account numbers and IP addresses start with a sign or digit, and look back from there; they match the same places.
Effect: at 0.6 GB of input CPU 377 -> 212 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2490 -> 921 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 24.13 -> 24.13 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 201 -> 166 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -35,8 +35,9 @@ Span = tuple[int, int, str]
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-# Possessive repeats and the look-behind keep these linear on long runs of digits.
-_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+# Possessive repeats and the look-behind keep these linear on long runs of digits. The look-behind follows
+# the first digit, since a search skips fast only to a character that the pattern starts with.
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -78,8 +79,9 @@ def pattern_spans(text: str) -> list[Span]:
 # --- the learned part ---
 
 _PIECE = re.compile(r"[A-Za-z0-9]+")
-_SEEDS = [("secret", re.compile(r"\w+ ?[=:] ?[\"']([A-Za-z0-9]{16,})[\"']")),
-          ("account", re.compile(r"(?<![A-Za-z0-9])([0-9](?:[ -]?[0-9]){13,18})(?![A-Za-z0-9])"))]
+# A name, = or :, and a quoted secret; groups of digits. Both start with characters that few places in a text hold.
+_SEEDS = [("secret", re.compile(r"[=:](?:(?<=\w[=:])|(?<=\w\x20[=:])) ?[\"']([A-Za-z0-9]{16,})[\"']")),
+          ("account", re.compile(r"([0-9](?<![A-Za-z0-9][0-9])(?:[ -]?[0-9]){13,18})(?![A-Za-z0-9])"))]
 
 
 def _masked(text: str, spans: list[Span]) -> str:

@@ -150,6 +150,24 @@ def test_patterns_of_personal_data():
     assert not any(t in ("10.0.0.256", "x@y") for t, _ in found)
 
 
+@pytest.mark.parametrize("kind, text, found", [
+    ("secret", "key='{0}' a_b : \"{0}\" é= '{0}'", 3),
+    ("secret", "='{0}' -='{0}' a  ='{0}' a=  '{0}' a\n='{0}' a='{0}", 0),
+    ("account", "{1}, 1234-5678 9012-3456,{1}", 3),
+    ("account", "a{1} {1}a x1 {1}5678901 1234567890123", 0),
+])
+def test_seeds_of_personal_data(kind, text, found):
+    # Invented keys and numbers.
+    text = text.format("k3y0123456789abc", "12345678901234")
+    assert len(dict(personal_data._SEEDS)[kind].findall(text)) == found
+
+
+def test_addresses_start_with_a_whole_number():
+    # Invented addresses.
+    text = "1.2.3.4 a5.6.7.8 1234.5.6.7 1.2.3 9.8.7.6.5"
+    assert [text[a:b] for a, b, _ in personal_data.pattern_spans(text)] == ["1.2.3.4", "5.6.7.8", "9.8.7.6"]
+
+
 def test_personal_data_where_most_splits_have_none(spark):
     # Invented texts; only one has anything to learn from or to find.
     rows = [(i, "plain words") for i in range(6)] + [(6, None), (7, ""), (None, "write to a.b@c.org, password: x81b2c9d")]
